@@ -42,7 +42,7 @@ def join_weather(runners: DataFrame, weather: DataFrame) -> DataFrame:
 def dnf_share(runners: DataFrame) -> DataFrame:
     """Per edition: DNFs and the share of them stopping after each checkpoint."""
     shares = ", ".join(
-        f"coalesce(round(100D * count_if(lower(last_split) = '{label}') / count(*), 2), 0D) AS {label}_dnf_pct"
+        f"CAST(bround(100BD * count_if(lower(last_split) = '{label}') / count(*), 2) AS DOUBLE) AS {label}_dnf_pct"
         for label in DNF_LABELS
     )
     per = _sql(
