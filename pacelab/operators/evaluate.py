@@ -159,3 +159,40 @@ def actual_vs_predicted(forecasts: DataFrame) -> DataFrame:
           ON f.model = r.model AND f.last_split = r.last_split
         """,
     )
+
+
+# Reference SQL (DuckDB or Spark) over the ``finish_forecasts`` and
+# ``dropout_scores`` tables, used by the tests to check the jobs above.
+
+FINISH_FORECAST_REPORT_SQL = """
+SELECT model, last_split, count(*) AS n, avg(abs(actual - predicted)) AS mae,
+       sqrt(avg((actual - predicted) * (actual - predicted))) AS rmse, avg(actual - predicted) AS bias,
+       avg(CASE WHEN actual > 0 THEN abs(actual - predicted) / actual END) AS mape,
+       min(actual) AS min_actual, max(actual) AS max_actual, min(predicted) AS min_predicted,
+       max(predicted) AS max_predicted
+FROM finish_forecasts GROUP BY model, last_split
+"""
+
+CONFUSION_MATRIX_SQL = """
+WITH s AS (SELECT model, subset, label, prediction FROM dropout_scores WHERE prediction IS NOT NULL),
+t AS (SELECT model, subset, count(*) AS total FROM s GROUP BY model, subset),
+g AS (SELECT model, subset, total, a.v AS actual, p.v AS predicted
+      FROM t, (VALUES (0), (1)) a(v), (VALUES (0), (1)) p(v))
+SELECT g.model, g.subset, g.actual, g.predicted, count(s.label) AS count, count(s.label) / g.total AS share
+FROM g LEFT JOIN s ON s.model = g.model AND s.subset = g.subset AND s.label = g.actual AND s.prediction = g.predicted
+GROUP BY g.model, g.subset, g.actual, g.predicted, g.total
+"""
+
+RESIDUALS_SQL = """
+SELECT model, race, year, idp, last_split, predicted, actual - predicted AS residual,
+       min(predicted) OVER (PARTITION BY model, last_split) AS min_predicted,
+       max(predicted) OVER (PARTITION BY model, last_split) AS max_predicted
+FROM finish_forecasts
+"""
+
+ACTUAL_VS_PREDICTED_SQL = """
+SELECT model, race, year, idp, last_split, predicted, actual,
+       min(actual) OVER (PARTITION BY model, last_split) AS min_actual,
+       max(actual) OVER (PARTITION BY model, last_split) AS max_actual
+FROM finish_forecasts
+"""

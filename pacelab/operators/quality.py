@@ -159,3 +159,23 @@ def quarantine_raw_records(result_rows: DataFrame, split_records: DataFrame, edi
         "'split_records' AS source", "race", "year", "idp", "reason"
     )
     return rr.unionByName(sr).filter("reason IS NOT NULL")
+
+
+# Reference SQL (DuckDB or Spark) over ``result_rows`` and ``split_records``,
+# used by the tests to check ``orphan_records``.
+ORPHAN_RECORDS_SQL = """
+WITH l AS (SELECT DISTINCT race, year, idp FROM result_rows WHERE idp IS NOT NULL),
+d AS (SELECT DISTINCT race, year, idp FROM split_records),
+e AS (SELECT race, year FROM result_rows UNION SELECT race, year FROM split_records)
+SELECT e.race, e.year,
+       (SELECT count(*) FROM l WHERE l.race = e.race AND l.year = e.year) AS list_runners,
+       (SELECT count(*) FROM d WHERE d.race = e.race AND d.year = e.year) AS detail_runners,
+       (SELECT count(*) FROM l JOIN d USING (race, year, idp) WHERE l.race = e.race AND l.year = e.year) AS matched,
+       (SELECT count(*) FROM l WHERE l.race = e.race AND l.year = e.year
+          AND NOT EXISTS (SELECT 1 FROM d WHERE d.race = l.race AND d.year = l.year AND d.idp = l.idp)) AS list_only,
+       (SELECT count(*) FROM d WHERE d.race = e.race AND d.year = e.year
+          AND NOT EXISTS (SELECT 1 FROM l WHERE l.race = d.race AND l.year = d.year AND l.idp = d.idp)) AS detail_only,
+       (SELECT count(*) FROM result_rows r WHERE r.race = e.race AND r.year = e.year AND r.idp IS NULL)
+         AS list_null_idp
+FROM e
+"""
