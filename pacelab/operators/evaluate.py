@@ -196,3 +196,51 @@ SELECT model, race, year, idp, last_split, predicted, actual,
        max(actual) OVER (PARTITION BY model, last_split) AS max_actual
 FROM finish_forecasts
 """
+
+PRECISION_RECALL_CURVE_SQL = """
+WITH c AS (
+  SELECT model, subset, score, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos
+  FROM dropout_scores WHERE score IS NOT NULL GROUP BY model, subset, score),
+r AS (
+  SELECT *, sum(n) OVER (PARTITION BY model, subset ORDER BY score DESC) AS n_ge,
+         sum(pos) OVER (PARTITION BY model, subset ORDER BY score DESC) AS pos_ge,
+         sum(pos) OVER (PARTITION BY model, subset) AS p_total
+  FROM c),
+u AS (
+  SELECT model, subset, 0 AS is_end, score AS threshold, pos_ge / n_ge AS precision, pos_ge / p_total AS recall
+  FROM r WHERE p_total > 0
+  UNION ALL
+  SELECT DISTINCT model, subset, 1, CAST(NULL AS DOUBLE), 1.0, 0.0 FROM r WHERE p_total > 0)
+SELECT model, subset, CAST(row_number() OVER (PARTITION BY model, subset ORDER BY is_end, threshold) AS INTEGER)
+         AS point, threshold, precision, recall
+FROM u
+"""
+
+DROPOUT_MODEL_REPORT_SQL = """
+WITH c AS (
+  SELECT model, subset, score, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos
+  FROM dropout_scores WHERE score IS NOT NULL GROUP BY model, subset, score),
+r AS (
+  SELECT *, coalesce(sum(n - pos) OVER (PARTITION BY model, subset ORDER BY score
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_lt,
+         sum(pos) OVER (PARTITION BY model, subset) AS p_total,
+         sum(n - pos) OVER (PARTITION BY model, subset) AS n_total
+  FROM c),
+a AS (
+  SELECT model, subset,
+         CASE WHEN max(p_total) > 0 AND max(n_total) > 0
+              THEN sum(pos * (neg_lt + 0.5 * (n - pos))) / (max(p_total) * max(n_total)) END AS auc
+  FROM r GROUP BY model, subset),
+m AS (
+  SELECT model, subset, count(*) AS rows, count(score) AS scored, count(*) FILTER (WHERE label = 1) AS positives,
+         count(*) FILTER (WHERE score IS NOT NULL AND prediction = 1 AND label = 1) AS tp,
+         count(*) FILTER (WHERE score IS NOT NULL AND prediction = 1 AND label = 0) AS fp,
+         count(*) FILTER (WHERE score IS NOT NULL AND prediction = 0 AND label = 0) AS tn,
+         count(*) FILTER (WHERE score IS NOT NULL AND prediction = 0 AND label = 1) AS fn
+  FROM dropout_scores GROUP BY model, subset)
+SELECT m.model, m.subset, m.rows, m.scored, m.positives, m.tp, m.fp, m.tn, m.fn,
+       CASE WHEN m.tp + m.fp > 0 THEN m.tp / (m.tp + m.fp) END AS precision,
+       CASE WHEN m.tp + m.fn > 0 THEN m.tp / (m.tp + m.fn) END AS recall,
+       CASE WHEN m.scored > 0 THEN (m.tp + m.tn) / m.scored END AS accuracy, a.auc
+FROM m LEFT JOIN a ON m.model = a.model AND m.subset = a.subset
+"""

@@ -86,6 +86,8 @@ def _same(spark_rows, duck_rows, ndigits=6):
         (reports.residuals, evaluate.RESIDUALS_SQL),
         (reports.actual_vs_predicted, evaluate.ACTUAL_VS_PREDICTED_SQL),
         (reports.orphan_records, quality.ORPHAN_RECORDS_SQL),
+        (reports.precision_recall_curve, evaluate.PRECISION_RECALL_CURVE_SQL),
+        (reports.dropout_model_report, evaluate.DROPOUT_MODEL_REPORT_SQL),
     ],
 )
 def test_against_reference_sql(spark, small, job, sql):
