@@ -34,47 +34,32 @@ def build_session(master: str | None = None, app: str = "pacelab", conf: dict |
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if any."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
+
+    This is ``spark.checkpoint.dir`` where the cluster names one, otherwise a
+    folder in the warehouse, which executors share as well.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
 
 
-def work_path(spark: SparkSession, name: str) -> str | None:
-    """A fresh folder for one intermediate table under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        return None
-    return f"{base.rstrip('/')}/pacelab/{name}-{uuid.uuid4().hex}"
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one intermediate table under the shared folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/pacelab/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+    """Write ``df`` to the shared folder and read it back.
 
-    Cuts the lineage of multi-pass fits so a lost executor recomputes from the
-    written table, not from the raw scan. Without a configured checkpoint folder
-    the plan is returned unchanged.
+    Cuts the lineage of multi-pass jobs, so a lost executor recomputes from the
+    written table and not from the raw scan, and keeps the optimizer from
+    inlining derived columns into every later use.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    if path is None:
-        return df
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Materialize a stage that later steps filter or read more than once.
-
-    Writes to the shared work folder when one is configured; otherwise keeps
-    the rows with ``persist`` (recomputed from lineage if an executor is lost).
-    Either way the optimizer no longer inlines the stage's derived columns
-    into filters on top of it.
-    """
-    out = materialize(df, name)
-    return df.persist() if out is df else out
+stage = materialize
