@@ -23,7 +23,7 @@ from pacelab.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 8
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 17
 
 
 def signatures(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
