@@ -126,7 +126,7 @@ def equal_lengths(words: pa.Array, cells: int = 1 << 18):
 
 def _count_words(batches):
     """doc text and held_out -> the distinct words of a portion with their counts."""
-    for part in portions(batches, "text", 32 << 20):
+    for part in portions(batches, "text", 12 << 20):
         data, offsets = text_bytes(part.column("text"))
         hashes, starts, bounds = hashed_words(data, offsets)
         if not len(hashes):
