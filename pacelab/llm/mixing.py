@@ -79,7 +79,8 @@ def mixture(documents: DataFrame, size: Column, weight: Column, seed: int = 0) -
     cuts = materialize(cuts.unionByName(whole.select("*", F.lit(0).alias("cut"), F.lit(0).alias("before"))), "mixture-cuts")
 
     joined = rows.alias("r").join(cuts.alias("c"), F.expr("r.source <=> c.source")).drop(F.col("c.source"))
-    so_far = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id"))
+    in_slot = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.col("before") + F.sum("size").over(in_slot)
     at_cut = joined.where("slot = cut").withColumn("more", so_far - F.col("size") / 2 <= F.col("budget"))
     others = joined.where("slot != cut").withColumn("more", F.col("slot") < F.col("cut"))
     times = F.col("epochs") + (F.col("more") & (F.col("budget") > 0) & (F.col("size") > 0)).cast("long")
@@ -90,6 +91,6 @@ def mixture(documents: DataFrame, size: Column, weight: Column, seed: int = 0) -
 
 def mixed_documents(documents: DataFrame, decided: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them, all columns unchanged."""
-    times = decided.where("times > 0").select("doc_id", "times")
-    repeated = documents.join(times, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1L, times)")))
+    times = decided.where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
+    repeated = documents.join(times, "doc_id").withColumn("_times", F.explode(F.expr("sequence(1L, _times)")))
     return repeated.select(*documents.columns)
