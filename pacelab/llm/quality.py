@@ -83,12 +83,15 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def _posterior(good: float, rates: dict[str, tuple[float, float]]) -> str:
-    """The log odds of a good text, given how often each rule votes for good and for bad texts."""
-    terms = [
-        f"CASE {rule} WHEN 1 THEN {math.log(a / b)!r}D WHEN -1 THEN {math.log((1 - a) / (1 - b))!r}D ELSE 0D END"
-        for rule, (a, b) in rates.items()
-    ]
-    return f"1 / (1 + exp(-({math.log(good / (1 - good))!r}D + {' + '.join(terms)})))"
+    """The probability of a good text, given how often each rule votes for good and for bad texts.
+
+    The log odds of every vote stand in one constant array, so that the code which
+    Spark generates is the same in every round and is compiled once.
+    """
+    odds = [x for a, b in rates.values() for x in (math.log((1 - a) / (1 - b)), 0.0, math.log(a / b))]
+    known = f"array({', '.join(f'{x!r}D' for x in [*odds, math.log(good / (1 - good))])})"
+    votes = " + ".join(f"odds[{3 * i + 1} + {rule}]" for i, rule in enumerate(rates))
+    return f"1 / (1 + exp(-(odds[{len(odds)}] + {votes})))".replace("odds", known)
 
 
 def estimate_rates(votes: DataFrame) -> str:
