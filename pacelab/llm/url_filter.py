@@ -29,8 +29,8 @@ FEATURES = {
     "digit_share": "length(regexp_replace(url, '[^0-9]+', '')) / greatest(length(url), 1)",
     "secure": "cast(url LIKE 'https:%' AS double)",
     "entropy": """transform(array(split(host, '')), c -> aggregate(array_distinct(c), 0D, (total, x) -> total
-        - (length(host) - length(replace(host, x, ''))) / length(host)
-        * log2((length(host) - length(replace(host, x, ''))) / length(host))))[0]""",
+        - (length(host) - length(replace(host, x, ''))) / greatest(length(host), 1)
+        * log2((length(host) - length(replace(host, x, ''))) / greatest(length(host), 1))))[0]""",
 }
 
 
