@@ -71,35 +71,52 @@ def _yj(x: np.ndarray, lam: float) -> np.ndarray:
     return out
 
 
+def _log_variance(x: np.ndarray, w: np.ndarray, lam: float) -> float:
+    """Log variance of the transformed values.
+
+    For values of one sign the common scale is taken out first and added back in
+    logs: far from zero a transform with a negative power is constant to double
+    precision, and its plain variance would be rounding noise.
+    """
+    shift = 0.0
+    if x.min() >= 0 or x.max() < 0:
+        power = lam if x.min() >= 0 else 2 - lam
+        logs = np.log1p(np.abs(x))
+        centre = np.average(logs, weights=w)
+        psi = logs - centre if abs(power) < 1e-12 else np.expm1(power * (logs - centre)) / power
+        shift = 2 * power * centre
+    else:
+        psi = _yj(x, lam)
+    variance = np.average((psi - np.average(psi, weights=w)) ** 2, weights=w)
+    return shift + np.log(variance) if np.isfinite(variance) and variance > 0 else np.inf
+
+
 def yj_loglik(x: np.ndarray, w: np.ndarray, lam: float) -> float:
     """Yeo-Johnson log-likelihood of weighted distinct values ``x`` for power ``lam``."""
-    n = w.sum()
-    psi = _yj(x, lam)
-    mean = (w * psi).sum() / n
-    var = (w * (psi - mean) ** 2).sum() / n
-    if not np.isfinite(var) or var <= 0:
-        return -np.inf
-    return -0.5 * n * np.log(var) + (lam - 1) * (w * np.sign(x) * np.log1p(np.abs(x))).sum()
-
-
-def fit_lambda(x: np.ndarray, w: np.ndarray, lo: float = -10.0, hi: float = 10.0) -> float:
-    """Maximum-likelihood power: a grid over [lo, hi], then golden-section refinement."""
-    grid = np.linspace(lo, hi, 401)
-    ll = np.array([yj_loglik(x, w, g) for g in grid])
-    i = int(np.nanargmax(ll))
+    with np.errstate(over="ignore", invalid="ignore"):
+        jacobian = (lam - 1) * (w * np.sign(x) * np.log1p(np.abs(x))).sum()
+        return float(jacobian - 0.5 * w.sum() * _log_variance(x, w, lam))
+
+
+def fit_lambda(x: np.ndarray, w: np.ndarray) -> float:
+    """Maximum-likelihood power over all real values.
+
+    The bracket doubles towards the better end until the best power lies inside
+    it, then a golden-section search narrows it down.
+    """
+    lo, hi = -2.0, 2.0
+    while True:
+        grid = np.linspace(lo, hi, 81)
+        found = np.array([yj_loglik(x, w, g) for g in grid])
+        i = int(np.argmax(found))
+        if 0 < i < len(grid) - 1 or hi - lo > 1e6:
+            break
+        lo, hi = (lo * 2 - hi, hi) if i == 0 else (lo, hi * 2 - lo)
     a, b = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
     phi = (np.sqrt(5) - 1) / 2
-    c, d = b - phi * (b - a), a + phi * (b - a)
-    fc, fd = yj_loglik(x, w, c), yj_loglik(x, w, d)
     for _ in range(80):
-        if fc > fd:
-            b, d, fd = d, c, fc
-            c = b - phi * (b - a)
-            fc = yj_loglik(x, w, c)
-        else:
-            a, c, fc = c, d, fd
-            d = a + phi * (b - a)
-            fd = yj_loglik(x, w, d)
+        c, d = b - phi * (b - a), a + phi * (b - a)
+        a, b = (a, d) if yj_loglik(x, w, c) > yj_loglik(x, w, d) else (c, b)
     return float((a + b) / 2)
 
 

@@ -124,9 +124,9 @@ def histogram(values: DataFrame, keys: list[str], bins: int) -> DataFrame:
         f"""
         WITH s AS (SELECT {k}, min(value) AS lo, max(value) AS hi FROM {{df}} GROUP BY {k}),
         b AS (
-          SELECT {', '.join('v.' + c for c in keys)},
+          SELECT /*+ BROADCAST(s) */ {', '.join('v.' + c for c in keys)},
                  CASE WHEN s.hi = s.lo THEN 1
-                      ELSE least(CAST(floor((v.value - s.lo) / ((s.hi - s.lo) / {bins}D)) AS INT) + 1, {bins}) END AS bin
+                      ELSE least(CAST(floor({bins}D * (v.value - s.lo) / (s.hi - s.lo)) AS INT) + 1, {bins}) END AS bin
           FROM {{df}} v JOIN s ON {on}),
         c AS (SELECT {k}, bin, count(*) AS count FROM b GROUP BY {k}, bin),
         g AS (
@@ -334,28 +334,27 @@ def checkpoint_ranks(clean: DataFrame) -> DataFrame:
     Places come from counts per distinct time (a running sum over distinct
     times, not a sort of all runners), joined back to the runners.
     """
-    times = ", ".join(f"'{k}', {i + 1}, {k}_time" for i, k in enumerate(CHECKPOINTS))
+    before = ["CAST(NULL AS INT)", *(f"{k}_time" for k in CHECKPOINTS)]
+    times = ", ".join(f"'{k}', {i + 1}, {k}_time, {before[i]}" for i, k in enumerate(CHECKPOINTS))
     return _sql(
         clean,
         f"""
         WITH l AS (
           SELECT * FROM (
-            SELECT race, year, idp, gender, stack(10, {times}) AS (checkpoint, position, t) FROM {{df}})
+            SELECT race, year, idp, gender, stack(10, {times}) AS (checkpoint, position, t, t_before) FROM {{df}})
           WHERE t IS NOT NULL),
         c AS (SELECT race, year, gender, position, t, count(*) AS n FROM l GROUP BY race, year, gender, position, t),
         p AS (
           SELECT race, year, gender, position, t,
                  1 + coalesce(sum(n) OVER (PARTITION BY race, year, gender, position ORDER BY t
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS place
-          FROM c),
-        j AS (
-          SELECT l.race, l.year, l.idp, l.gender, l.checkpoint, l.position, l.t, CAST(p.place AS BIGINT) AS place
-          FROM l JOIN p ON l.race = p.race AND l.year = p.year AND l.gender <=> p.gender
-                       AND l.position = p.position AND l.t = p.t)
-        SELECT race, year, idp, gender, checkpoint, CAST(t AS INT) AS `time`, place,
-               CASE WHEN (lag(position) OVER w) = position - 1 THEN (lag(place) OVER w) - place END AS gained
-        FROM j
-        WINDOW w AS (PARTITION BY race, year, idp ORDER BY position)
+          FROM c)
+        SELECT l.race, l.year, l.idp, l.gender, l.checkpoint, CAST(l.t AS INT) AS `time`,
+               CAST(p.place AS BIGINT) AS place, CAST(b.place - p.place AS BIGINT) AS gained
+        FROM l JOIN p ON l.race = p.race AND l.year = p.year AND l.gender <=> p.gender
+                     AND l.position = p.position AND l.t = p.t
+        LEFT JOIN p b ON l.race = b.race AND l.year = b.year AND l.gender <=> b.gender
+                     AND l.position = b.position + 1 AND l.t_before = b.t
         """,
     )
 

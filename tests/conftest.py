@@ -19,15 +19,14 @@ def data_dir() -> str:
 def spark(tmp_path_factory):
     from pacelab.session import build_session
 
-    s = build_session(
-        "local[4]",
-        app="pacelab-tests",
-        conf={"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"},
-    )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
+    work = tmp_path_factory.mktemp("work")
+    conf = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(work / "checkpoints"),
+        "spark.sql.warehouse.dir": str(work / "warehouse"),
+    }
+    s = build_session("local[4]", app="pacelab-tests", conf=conf)
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

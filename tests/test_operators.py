@@ -153,3 +153,23 @@ def test_knn_fill_matches_brute_force(spark):
     assert expect
     for (idp, c), v in expect.items():
         assert filled[idp][f"{CHECKPOINTS[c]}_pace"] == pytest.approx(v)
+
+
+def test_power_of_values_far_from_zero():
+    """Finish times in seconds: the fit recovers the power that made them skewed."""
+    import numpy as np
+
+    normal = np.random.default_rng(5).normal(size=4000)
+    times = np.exp(9.6 + 0.25 * normal)
+    assert features.fit_lambda(times, np.ones_like(times)) == pytest.approx(0, abs=0.15)
+    assert features.fit_lambda(-times, np.ones_like(times)) == pytest.approx(2, abs=0.15)
+    steep = (1 + 30 * (20 + normal)) ** (1 / 30) - 1
+    assert features.fit_lambda(steep, np.ones_like(steep)) > 10
+
+
+def test_values_on_a_bin_edge_belong_to_the_bin_that_starts_there(spark):
+    from pacelab.operators import reports
+
+    values = spark.createDataFrame([("a", float(v)) for v in (0, 17, 34)], "k string, value double")
+    bins = {r.bin: r["count"] for r in reports.histogram(values, ["k"], 50).collect()}
+    assert sorted(b for b, n in bins.items() if n) == [1, 26, 50]
