@@ -82,37 +82,39 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def _posterior(good: float, rates: dict[str, tuple[float, float]]) -> str:
+def _posterior(good: float, rates: dict[str, tuple[float, float]]) -> Column:
     """The probability of a good text, given how often each rule votes for good and for bad texts.
 
-    The log odds of every vote stand in one constant array, so that the code which
-    Spark generates is the same in every round and is compiled once.
+    The log odds of every vote stand in one constant array, so that the plan stays
+    small and the code which Spark generates is the same in every round.
     """
     odds = [x for a, b in rates.values() for x in (math.log((1 - a) / (1 - b)), 0.0, math.log(a / b))]
-    known = f"array({', '.join(f'{x!r}D' for x in [*odds, math.log(good / (1 - good))])})"
+    odds = ", ".join(f"{x!r}D" for x in [*odds, math.log(good / (1 - good))])
     votes = " + ".join(f"odds[{3 * i + 1} + {rule}]" for i, rule in enumerate(rates))
-    return f"1 / (1 + exp(-(odds[{len(odds)}] + {votes})))".replace("odds", known)
+    return F.expr(f"transform(array(array({odds})), odds -> 1 / (1 + exp(-(odds[{3 * len(rates)}] + {votes}))))[0]")
 
 
-def estimate_rates(votes: DataFrame) -> str:
-    """Fit the rules' rates on all votes; returns the posterior as SQL over the vote columns.
+def estimate_rates(votes: DataFrame) -> Column:
+    """Fit the rules' rates on all votes; returns the posterior as a column over the votes.
 
     Votes are counted by pattern first, so a round reads at most 3 ** rules rows.
     """
     patterns = materialize(votes.groupBy(*RULES).agg(F.count("*").alias("n")), "vote-patterns")
+    counts = [F.sum("part"), *(F.sum(F.expr(f"if({r} {vote}, part, 0D)")) for r in RULES for vote in ("!= 0", "= -1"))]
+    everything = [x or 0 for x in patterns.withColumn("part", F.col("n").cast("double")).agg(*counts).first()]
     good, rates = 0.8, dict.fromkeys(RULES, (0.95, 0.5))
     for _ in range(ROUNDS):
-        share = F.expr(_posterior(good, rates))
-        sums = [F.sum(F.col("n") * share).alias("good"), F.sum("n").alias("all")]
-        for rule in RULES:
-            voted, against = F.abs(rule) * F.col("n"), (F.col(rule) == -1).cast("int") * F.col("n")
-            sums += [F.sum(voted * share), F.sum(voted * (1 - share)), F.sum(against * share), F.sum(against * (1 - share))]
-        found = [x or 0 for x in patterns.agg(*sums).first()]
-        good = (found[0] + 8) / (found[1] + 10)
+        shared = patterns.withColumn("part", F.col("n") * _posterior(good, rates))
+        in_good = [x or 0 for x in shared.agg(*counts).first()]
+        in_bad = [max(x - y, 0) for x, y in zip(everything, in_good)]
+        good = (in_good[0] + 8) / (everything[0] + 10)
         # One vote each way is added, so a rule that never errs keeps finite odds.
         for i, rule in enumerate(RULES):
-            in_good, in_bad, against_good, against_bad = found[2 + 4 * i : 6 + 4 * i]
-            rates[rule] = (1 - (against_good + 1) / (in_good + 20), 1 - (against_bad + 1) / (in_bad + 2))
+            voted, against = 1 + 2 * i, 2 + 2 * i
+            rates[rule] = (
+                1 - (in_good[against] + 1) / (in_good[voted] + 20),
+                1 - (in_bad[against] + 1) / (in_bad[voted] + 2),
+            )
     return _posterior(good, rates)
 
 
@@ -130,5 +132,5 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     )
     votes = materialize(votes, "votes")
     failed = F.expr(f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {REPEATED_PERCENT} * n_words")
-    judged = votes.withColumn("base_failed", failed).withColumn("quality", F.expr(estimate_rates(votes)))
+    judged = votes.withColumn("base_failed", failed).withColumn("quality", estimate_rates(votes))
     return judged.withColumn("kept", F.expr("NOT base_failed AND quality >= 0.5"))
