@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pacelab.course import CHECKPOINTS, RUNNER, split_cols
 from pacelab.functions.splits import expand_cell
@@ -112,3 +113,36 @@ def write_raw_table(raw: DataFrame, path: str) -> None:
         .partitionBy("race", "year")
         .parquet(path)
     )
+
+
+#: Stands for null in exported text; text that starts with a backslash gets a second one.
+NULL_TEXT = "\\N"
+CSV_FORMAT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": NULL_TEXT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv_editions(df: DataFrame, path: str) -> None:
+    """Write rows as CSV text with a header, in one folder per race and year of the new folder ``path``.
+
+    Null and empty text stay distinct, and so do blanks, quotes and line breaks.
+    """
+    texts = [c for c, kind in df.dtypes if kind == "string" and c != "race"]
+    marked = df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
+    spread = marked.repartitionByRange("race", "year", "idp")
+    spread.write.partitionBy("race", "year").options(**CSV_FORMAT, quoteAll="true", emptyValue="").csv(path)
+
+
+def read_csv_editions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an export back with its declared column types."""
+    stored = StructType(sorted(schema.fields, key=lambda field: field.name in ("race", "year")))
+    rows = spark.read.schema(stored).options(**CSV_FORMAT, multiLine="true", emptyValue="").csv(path)
+    texts = [f.name for f in schema if f.dataType.typeName() == "string" and f.name != "race"]
+    unmarked = rows.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts})
+    return unmarked.select(*schema.names)

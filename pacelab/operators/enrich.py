@@ -87,3 +87,17 @@ def null_cells(df: DataFrame) -> DataFrame:
         f"SELECT race, year, count(*) AS rows, sum({nulls}) AS null_cells, sum({nulls}) = 0 AS written "
         "FROM {df} GROUP BY race, year",
     )
+
+
+def complete_editions(df: DataFrame, variants: int) -> DataFrame:
+    """The rows of editions that have all variants and no null in any column."""
+    nulls = " OR ".join(f"{c} IS NULL" for c in df.columns)
+    return _sql(
+        df,
+        f"""
+        WITH ok AS (
+          SELECT race, year FROM {{df}} GROUP BY race, year
+          HAVING count(DISTINCT variant) = {variants} AND NOT bool_or({nulls}))
+        SELECT /*+ BROADCAST(ok) */ r.* FROM {{df}} r LEFT SEMI JOIN ok ON r.race = ok.race AND r.year = ok.year
+        """,
+    )

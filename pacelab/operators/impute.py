@@ -14,6 +14,8 @@ of the edition, and no pair of runners is ever materialized as a row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -108,7 +110,7 @@ def _wide_params(params: DataFrame) -> DataFrame:
 def robust_scale(df: DataFrame, params: DataFrame) -> DataFrame:
     """Scale the ten paces with per-edition parameters; other columns kept."""
     wide = _wide_params(params)
-    joined = df.join(wide, ["race", "year"], "left")
+    joined = df.join(F.broadcast(wide), ["race", "year"], "left")
     scaled = {c: f"(CAST({c} AS DOUBLE) - {c}__median) / {c}__iqr" for c in PACES}
     drop = [f"{c}__median" for c in PACES] + [f"{c}__iqr" for c in PACES]
     return _replace(joined, scaled).drop(*drop)
@@ -116,7 +118,7 @@ def robust_scale(df: DataFrame, params: DataFrame) -> DataFrame:
 
 def robust_unscale(df: DataFrame, params: DataFrame) -> DataFrame:
     wide = _wide_params(params)
-    joined = df.join(wide, ["race", "year"], "left")
+    joined = df.join(F.broadcast(wide), ["race", "year"], "left")
     orig = {c: f"{c} * {c}__iqr + {c}__median" for c in PACES}
     drop = [f"{c}__median" for c in PACES] + [f"{c}__iqr" for c in PACES]
     return _replace(joined, orig).drop(*drop)
@@ -138,40 +140,39 @@ def robust_scale_paces(repaired: DataFrame) -> DataFrame:
 CANDIDATE_SCHEMA = "race string, year int, idp string, col int, dist double, donor string, value double"
 
 
+RECEIVERS_AT_ONCE = 64
+
+
+def _category_distance(receivers: np.ndarray, donors: np.ndarray) -> np.ndarray:
+    """Squared distance of one-hot codes; a null (-1) has zeros only."""
+    a, b = receivers[:, None], donors[None, :]
+    return np.where(a == b, 0.0, (a >= 0).astype(float) + (b >= 0))
+
+
 def _knn_block(k: int):
     def run(key, recv: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
-        if recv.empty or donors.empty:
-            return pd.DataFrame(columns=["race", "year", "idp", "col", "dist", "donor", "value"])
-        n_feat = int(recv["n_feat"].iloc[0])
-        n_onehot = n_feat - len(PACES)
-        xr = recv[PACES].to_numpy(dtype="float64")
-        xd = donors[PACES].to_numpy(dtype="float64")
-        mr, md = ~np.isnan(xr), ~np.isnan(xd)
-        d_idp = donors["idp"].to_numpy(dtype=object)
-        d_gender = donors["gender"].to_numpy(dtype=object)
-        d_age = donors["age_cat"].to_numpy(dtype=object)
-        order_idp = np.argsort(d_idp.astype(str), kind="stable")
-        rank_idp = np.empty(len(d_idp), dtype=np.int64)
-        rank_idp[order_idp] = np.arange(len(d_idp))
         out = []
-        for i in range(len(recv)):
-            diff = xr[i][None, :] - xd
-            both = mr[i][None, :] & md
-            s = np.where(both, diff * diff, 0.0).sum(axis=1)
-            p = both.sum(axis=1) + n_onehot
-            g_r, a_r = recv["gender"].iat[i], recv["age_cat"].iat[i]
-            s = s + 2.0 * (pd.Series(d_gender).ne(g_r).to_numpy() & ~(pd.isna(d_gender) & pd.isna(g_r)))
-            s = s + 2.0 * (pd.Series(d_age).ne(a_r).to_numpy() & ~(pd.isna(d_age) & pd.isna(a_r)))
-            dist = n_feat / p * s
-            not_self = d_idp != recv["idp"].iat[i]
-            for c in np.nonzero(~mr[i])[0]:
-                cand = np.nonzero(md[:, c] & not_self)[0]
-                if cand.size == 0:
-                    continue
-                sel = cand[np.lexsort((rank_idp[cand], dist[cand]))[:k]]
-                for j in sel:
-                    out.append((recv["race"].iat[i], int(recv["year"].iat[i]), recv["idp"].iat[i], int(c),
-                                float(dist[j]), d_idp[j], float(xd[j, c])))
+        if len(recv) and len(donors):
+            # Donors in order of idp: a stable sort by distance then breaks ties by the smaller idp.
+            donors = donors.sort_values("idp")
+            n_feat = int(recv["n_feat"].iloc[0])
+            xr, xd = (side[PACES].to_numpy(dtype="float64") for side in (recv, donors))
+            mr, md = ~np.isnan(xr), ~np.isnan(xd)
+            ids, donor_ids = recv["idp"].to_numpy(dtype=object), donors["idp"].to_numpy(dtype=object)
+            codes = [np.split(pd.factorize(pd.concat([recv[c], donors[c]]))[0], [len(recv)]) for c in ("gender", "age_cat")]
+            for at in range(0, len(recv), RECEIVERS_AT_ONCE):
+                part = slice(at, at + RECEIVERS_AT_ONCE)
+                both = mr[part, None, :] & md[None, :, :]
+                s = np.where(both, (xr[part, None, :] - xd[None, :, :]) ** 2, 0.0).sum(axis=2)
+                for receivers, others in codes:
+                    s = s + _category_distance(receivers[part], others)
+                dist = n_feat / (both.sum(axis=2) + n_feat - len(PACES)) * s
+                nearest = np.argsort(dist, axis=1, kind="stable")
+                for i, order in enumerate(nearest):
+                    order = order[donor_ids[order] != ids[at + i]]
+                    for c in np.flatnonzero(~mr[at + i]):
+                        for j in order[md[order, c]][:k]:
+                            out.append((*key[:2], ids[at + i], int(c), float(dist[i, j]), donor_ids[j], float(xd[j, c])))
         return pd.DataFrame(out, columns=["race", "year", "idp", "col", "dist", "donor", "value"])
 
     return run
@@ -190,8 +191,7 @@ def knn_fill(scaled: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame
         scaled,
         f"""
         SELECT race, year, count(*) AS n_rows, count_if({any_null}) AS n_recv,
-               {len(PACES)} + count(DISTINCT coalesce(gender, '\u0000')) + count(DISTINCT coalesce(age_cat, '\u0000'))
-                 AS n_feat
+               {len(PACES)} + count(DISTINCT gender) + count(DISTINCT age_cat) AS n_feat
         FROM {{df}} GROUP BY race, year
         """,
     )
@@ -200,7 +200,7 @@ def knn_fill(scaled: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame
         f"CAST(greatest(1, ceil(n_rows / {block_size}D)) AS INT) AS nb_d",
         f"CAST(greatest(1, ceil(n_recv / {block_size}D)) AS INT) AS nb_r",
     )
-    base = scaled.join(sizes, ["race", "year"], "inner")
+    base = scaled.join(F.broadcast(sizes), ["race", "year"], "inner")
     cols = ["race", "year", "idp", "gender", "age_cat", "n_feat", *PACES]
     recv = base.filter(any_null).selectExpr(
         *cols, "pmod(xxhash64(idp), nb_r) AS rb", "explode(sequence(0, nb_d - 1)) AS db"
@@ -286,15 +286,20 @@ def dedupe_runners(df: DataFrame) -> DataFrame:
     )
 
 
-def impute_knn(clean: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Nearest-neighbour imputation of one clean table.
+def imputation_input(clean: DataFrame) -> DataFrame:
+    """One repaired row per runner; splits that the clean table lacks are flagged."""
+    return repair(missing_flags(dedupe_runners(clean)))
 
-    Returns (rows after rebuilding, before rounding and validation; params).
-    """
-    rep = missing_flags(repair(dedupe_runners(clean)))
-    params = robust_params(rep)
-    filled = knn_fill(robust_scale(rep, params), k=k)
-    return rebuild_from_pace(robust_unscale(filled, params)), params
+
+def filled_paces(rows: DataFrame, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows with null paces filled by ``fill``, which works on scaled paces."""
+    params = robust_params(rows)
+    return robust_unscale(fill(robust_scale(rows, params)), params)
+
+
+def impute(clean: DataFrame, fill: Callable[[DataFrame], DataFrame] = knn_fill) -> DataFrame:
+    """Runners with all splits filled and rebuilt, before rounding and validation."""
+    return rebuild_from_pace(filled_paces(imputation_input(clean), fill))
 
 
 def valid_rows(df: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelab.course import RUNNER, split_cols
-from pacelab.operators import enrich, impute, reports
+from pacelab.operators import comparison, enrich, impute, reports
 from pacelab.operators.clean import CLEAN_COLUMNS
+from pacelab.operators.regression_fill import regression_fill
 from pacelab.plans.runners import clean_table
-from pacelab.session import stage
+from pacelab.session import stage, store_editions
 from pacelab.sources.tables import read_table
 
 
@@ -40,25 +41,39 @@ def robust_scale_paces(spark: SparkSession, base: str) -> DataFrame:
 
 def knn_rebuilt(spark: SparkSession, base: str) -> DataFrame:
     """Rows after nearest-neighbour filling and rebuilding, before rounding."""
-    rebuilt, _ = impute.impute_knn(clean_table(spark, base))
-    return stage(rebuilt, "knn-rebuilt")
+    return stage(impute.impute(clean_table(spark, base)), "knn-rebuilt")
 
 
 def rebuild_from_pace(spark: SparkSession, base: str) -> DataFrame:
     return knn_rebuilt(spark, base).select(*RUNNER, *split_cols())
 
 
+def _valid(rebuilt: DataFrame, variant: str) -> DataFrame:
+    """Rounded and validated runners, stored by edition and variant."""
+    kept = impute.valid_rows(impute.round_splits(rebuilt)).selectExpr(*CLEAN_COLUMNS, f"'{variant}' AS variant")
+    return store_editions(kept, f"imputed-{variant}", ("race", "year", "variant"))
+
+
 def imputed_runners(spark: SparkSession, base: str) -> DataFrame:
-    """Imputed, rounded and validated runners (variant knn), staged for reuse."""
-    rounded = impute.round_splits(knn_rebuilt(spark, base))
-    kept = impute.valid_rows(rounded).selectExpr(*CLEAN_COLUMNS, "'knn' AS variant")
-    return stage(kept, "knn-imputed")
+    """Runners imputed by nearest neighbours."""
+    return _valid(knn_rebuilt(spark, base), "knn")
 
 
 def impute_knn_runners(spark: SparkSession, base: str) -> DataFrame:
     return imputed_runners(spark, base)
 
 
+def impute_iterative_runners(spark: SparkSession, base: str) -> DataFrame:
+    """Runners imputed by regression of each pace on the others."""
+    return _valid(stage(impute.impute(clean_table(spark, base), regression_fill), "regression-rebuilt"), "iter")
+
+
+def compare_imputers(spark: SparkSession, base: str) -> DataFrame:
+    """How far each imputer is off on known paces that were hidden from it."""
+    rows = stage(impute.imputation_input(clean_table(spark, base)), "imputation-input")
+    return comparison.imputer_errors(rows, {"knn": impute.knn_fill, "iter": regression_fill})
+
+
 def imputed_invalid_counts(spark: SparkSession, base: str) -> DataFrame:
     """Runners dropped after imputation for inconsistent splits, by race_state."""
     return impute.invalid_by_state(impute.round_splits(knn_rebuilt(spark, base)))
@@ -104,3 +119,12 @@ def published_rows(spark: SparkSession, base: str) -> DataFrame:
 def publish_extended_editions(spark: SparkSession, base: str) -> DataFrame:
     """Null-cell report per edition; editions with none are the ones written."""
     return enrich.null_cells(extended_rows(spark, base))
+
+
+def extended_runners(spark: SparkSession, base: str) -> DataFrame:
+    """Both imputed variants with weather, tier and DNF shares, for editions without a gap in either."""
+    weather = read_table(spark, base, "race_weather")
+    variants = [imputed_runners(spark, base), impute_iterative_runners(spark, base)]
+    knn, regressed = (enrich.enrich_features(rows, weather) for rows in variants)
+    rows = stage(knn.unionByName(regressed), "extended-variants")
+    return store_editions(enrich.complete_editions(rows, len(variants)), "extended", ("race", "year", "variant"))

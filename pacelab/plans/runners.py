@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pacelab.course import CHECKPOINTS, pace_cols
 from pacelab.functions.recode import runner_type
-from pacelab.operators import assemble, clean
-from pacelab.session import stage
+from pacelab.operators import assemble, changes, clean
+from pacelab.session import stage, store_editions, work_path
 from pacelab.sources.tables import read_table
 
 
@@ -35,8 +35,11 @@ def cleaning_stage(spark: SparkSession, base: str, races: list[str] | None = Non
 
 def clean_table(spark: SparkSession, base: str, races: list[str] | None = None) -> DataFrame:
     """The clean typed runner table."""
-    kept = cleaning_stage(spark, base, races).filter(F.col("drop_reason").isNull())
-    return kept.select(*clean.CLEAN_COLUMNS)
+    return _kept(cleaning_stage(spark, base, races))
+
+
+def _kept(cleaned: DataFrame) -> DataFrame:
+    return cleaned.filter(F.col("drop_reason").isNull()).select(*clean.CLEAN_COLUMNS)
 
 
 def assemble_runners(spark: SparkSession, base: str) -> DataFrame:
@@ -50,8 +53,37 @@ def sort_by_bib(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_runners(spark: SparkSession, base: str) -> DataFrame:
-    """All six races cleaned into one typed runner table."""
-    return clean_table(spark, base)
+    """All six races cleaned into one typed runner table, stored by race and year."""
+    return store_editions(clean_table(spark, base), "clean-runners")
+
+
+def export_full_csv(spark: SparkSession, base: str) -> DataFrame:
+    """The full raw runner table, exported as CSV text per edition and read back."""
+    rows, path = raw_runners(spark, base), work_path(spark, "export")
+    assemble.write_csv_editions(rows, path)
+    return assemble.read_csv_editions(spark, path, rows.schema)
+
+
+def changed_editions(spark: SparkSession, base: str, since: str = "2023-06-01 00:00:00 UTC") -> DataFrame:
+    """What detail fetches after ``since`` changed in the clean table, per edition.
+
+    The clean table as of ``since`` is stored by edition; only the editions with
+    changes are then written anew.
+    """
+    entries, records = read_table(spark, base, "result_rows"), read_table(spark, base, "split_records")
+    earlier = records.where(F.col("fetched_at") <= F.lit(since).cast("timestamp"))
+    before, after = (
+        _kept(stage(clean.with_drop_reasons(assemble.assemble_runners(entries, r)), name))
+        for r, name in ((earlier, "clean-before"), (records, "clean-after"))
+    )
+    report = stage(changes.changed_editions(before, after), "changes")
+    # An edition without clean rows today has nothing to replace its old ones, so they are left out at once.
+    path, still_there = work_path(spark, "clean-current"), F.broadcast(report.where("runners_after > 0"))
+    replaced = after.join(still_there.where("rebuild"), ["race", "year"], "left_semi")
+    for rows, mode in ((before.join(still_there, ["race", "year"], "left_semi"), "append"), (replaced, "overwrite")):
+        spread = rows.repartitionByRange("race", "year", "idp").write.partitionBy("race", "year")
+        spread.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
+    return report
 
 
 def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -63,3 +63,10 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 stage = materialize
+
+
+def store_editions(df: DataFrame, name: str, keys: tuple[str, ...] = ("race", "year")) -> DataFrame:
+    """Store a table with one folder per edition and read it back with its declared types."""
+    path = work_path(df.sparkSession, name)
+    df.repartitionByRange(*keys, "idp").write.partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
