@@ -12,8 +12,8 @@ CHECKPOINTS = ["k_5", "k_10", "k_15", "k_20", "k_half", "k_25", "k_30", "k_35",
 # Length in km of the segment that ends at each checkpoint, in course order.
 SEGMENT_KM = [5.0, 5.0, 5.0, 5.0, 1.0975, 3.9025, 5.0, 5.0, 5.0, 2.195]
 
-# The same lengths in decimetres, for exact integer arithmetic.
-SEGMENT_DM = [50000, 50000, 50000, 50000, 10975, 39025, 50000, 50000, 50000, 21950]
+# The same lengths in whole decimetres, for exact arithmetic.
+SEGMENT_DM = [round(km * 10_000) for km in SEGMENT_KM]
 
 # Labels the result pages show for each checkpoint, in course order.
 LABELS = ["5K", "10K", "15K", "20K", "HALF", "25K", "30K", "35K", "40K", "Finish"]

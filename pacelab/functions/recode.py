@@ -48,7 +48,6 @@ HAMBURG_SENIOR_TOKENS = ["70", "75", "80", "85"]
 # Runner tiers by finish seconds: upper bound (inclusive) and name.
 RUNNER_TIERS = [(8940, "elite"), (10740, "sub-elite"), (15240, "recreational-fast"), (19740, "recreational-slow")]
 SLOWEST_TIER = "occasional"
-TIER_NAMES = ["elite", "sub-elite", "recreational-fast", "recreational-slow", "occasional"]
 
 
 def in_list(values: list[str]) -> str:

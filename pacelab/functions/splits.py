@@ -7,7 +7,7 @@ codegen-friendly expression (no Python UDF).
 
 from __future__ import annotations
 
-from pacelab.course import CHECKPOINTS, LABELS, SEGMENT_DM
+from pacelab.course import LABELS
 
 TIME_RE = "^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]$"
 PACE_RE = "^[0-9]{2}:[0-5][0-9]$"
@@ -78,15 +78,6 @@ def speed_from_pace(pace: str) -> str:
     return f"rint(try_divide(360000D, CAST({pace} AS DOUBLE))) / 100D"
 
 
-def pace_times_km(pace: str, dm: int) -> str:
-    """``pace * km`` computed exactly in decimal, rounded half to even."""
-    return f"bround(CAST({pace} AS DECIMAL(20,0)) * {dm}BD / 10000BD, 0)"
-
-
-def segment_dm(checkpoint: str) -> int:
-    return SEGMENT_DM[CHECKPOINTS.index(checkpoint)]
-
-
 def last_split_label(times: list[str]) -> str:
     """Label of the checkpoint with the largest time, first in course order on ties."""
     top = f"greatest({', '.join(times)})"

@@ -27,15 +27,19 @@ RAW_COLUMNS = [
 ] + split_cols()
 
 
-def latest_details(split_records: DataFrame) -> DataFrame:
-    """One row per (race, year, idp): the fetch with the greatest ``fetched_at``.
+def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the one with the greatest ``fetched_at``.
 
-    A hash aggregate with map-side partial ``max`` over a struct led by
-    ``fetched_at``; exact repeats collapse and ties resolve deterministically
-    to the greatest remaining field values, so reruns give the same table.
+    Each task narrows its own rows first. Exact repeats collapse, and ties go to
+    the greatest remaining values, so reruns give the same table.
     """
-    latest = F.expr(f"max(struct({', '.join(DETAIL_FIELDS)}))").alias("_latest")
-    return split_records.groupBy(*RUNNER).agg(latest).select(*RUNNER, "_latest.*")
+    fields = ["fetched_at", *[c for c in rows.columns if c not in (*keys, "fetched_at")]]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_newest")).select(*keys, "_newest.*")
+
+
+def latest_details(split_records: DataFrame) -> DataFrame:
+    """Each runner's latest detail record."""
+    return newest(split_records.select(*RUNNER, *DETAIL_FIELDS), RUNNER)
 
 
 def list_entries(result_rows: DataFrame) -> DataFrame:
@@ -47,16 +51,6 @@ def list_entries(result_rows: DataFrame) -> DataFrame:
     return result_rows.filter(F.col("idp").isNotNull()).repartition(*RUNNER).distinct()
 
 
-def expand_splits(df: DataFrame) -> DataFrame:
-    """Replace each checkpoint cell by its time, pace and speed text columns."""
-    cols = []
-    for k in CHECKPOINTS:
-        parts = expand_cell(k)
-        cols += [f"{p} AS {k}_{m}" for p, m in zip(parts, ["time", "pace", "speed"])]
-    keep = [c for c in df.columns if c not in CHECKPOINTS]
-    return df.selectExpr(*keep, *cols)
-
-
 def assemble_runners(result_rows: DataFrame, split_records: DataFrame) -> DataFrame:
     """Join list entries with each runner's latest detail into the raw runner table.
 
@@ -102,15 +96,14 @@ def sort_by_bib(raw: DataFrame) -> DataFrame:
 
 
 def write_raw_table(raw: DataFrame, path: str) -> None:
-    """Write the full raw table partitioned by race and year, rows in bib order."""
+    """Write the full raw table to a new folder by race and year, rows in bib order."""
     keyed = raw.selectExpr("*", *bib_order_columns())
     order = ["race", "year", "_bib_group", "_bib_number", "_bib_text", "idp"]
     (
         keyed.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .drop("_bib_group", "_bib_number", "_bib_text")
-        .write.mode("overwrite")
-        .partitionBy("race", "year")
+        .write.partitionBy("race", "year")
         .parquet(path)
     )
 

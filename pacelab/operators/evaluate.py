@@ -139,7 +139,7 @@ def residuals(forecasts: DataFrame) -> DataFrame:
     return _sql(
         forecasts,
         """
-        SELECT f.model, f.race, f.year, f.idp, f.last_split, f.predicted, f.actual - f.predicted AS residual,
+        SELECT /*+ BROADCAST(r) */ f.model, f.race, f.year, f.idp, f.last_split, f.predicted, f.actual - f.predicted AS residual,
                r.min_predicted, r.max_predicted
         FROM {df} f JOIN (SELECT model, last_split, min(predicted) AS min_predicted, max(predicted) AS max_predicted
                           FROM {df} GROUP BY model, last_split) r
@@ -153,7 +153,7 @@ def actual_vs_predicted(forecasts: DataFrame) -> DataFrame:
     return _sql(
         forecasts,
         """
-        SELECT f.model, f.race, f.year, f.idp, f.last_split, f.predicted, f.actual, r.min_actual, r.max_actual
+        SELECT /*+ BROADCAST(r) */ f.model, f.race, f.year, f.idp, f.last_split, f.predicted, f.actual, r.min_actual, r.max_actual
         FROM {df} f JOIN (SELECT model, last_split, min(actual) AS min_actual, max(actual) AS max_actual
                           FROM {df} GROUP BY model, last_split) r
           ON f.model = r.model AND f.last_split = r.last_split

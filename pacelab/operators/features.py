@@ -8,9 +8,11 @@ task, by maximum likelihood.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pacelab.course import CHECKPOINTS, split_cols
 from pacelab.operators.enrich import DNF_COLUMNS, WEATHER_COLUMNS
@@ -198,6 +200,15 @@ def fit_transform_columns(df: DataFrame, task: str, splits: list[str] | None = N
     return {"task": task, "robust": robust, "standard": std, "categories": cats}
 
 
+def store_parameters(spark: SparkSession, parameters: dict, path: str) -> None:
+    """Write fitted parameters as one line of JSON, which keeps every number exactly."""
+    spark.createDataFrame([(json.dumps(parameters),)], "value string").coalesce(1).write.text(path)
+
+
+def load_parameters(spark: SparkSession, path: str) -> dict:
+    return json.loads(spark.read.text(path).first()[0])
+
+
 def onehot_name(column: str, value: str) -> str:
     from pacelab.course import band_column_name
 
@@ -243,7 +254,7 @@ def assign_subsets(df: DataFrame, strata: list[str], seed: int = 17, test: float
     out = _sql(
         ranked,
         f"""
-        SELECT r.*, CASE WHEN r._pos <= t.nt THEN 'test' WHEN r._pos <= t.nt + t.nv THEN 'val' ELSE 'train' END AS subset
+        SELECT /*+ BROADCAST(t) */ r.*, CASE WHEN r._pos <= t.nt THEN 'test' WHEN r._pos <= t.nt + t.nv THEN 'val' ELSE 'train' END AS subset
         FROM {{df}} r JOIN (
           SELECT *, CAST(ceil({val}BD * (_n - nt)) AS BIGINT) AS nv FROM (
             SELECT *, CAST(ceil({test}BD * _n) AS BIGINT) AS nt FROM {{s}})) t

@@ -34,6 +34,7 @@ def dense_position(df: DataFrame, group_cols: list[str], order_cols: list, name:
     )
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    joined = sorted_df.join(offsets.drop("_n"), ["_pid", *group_cols], "inner")
+    # At most one row per partition and group boundary.
+    joined = sorted_df.join(F.broadcast(offsets.drop("_n")), ["_pid", *group_cols], "inner")
     pos = (F.col("_before") + F.col("_mono") - F.col("_first") + 1).cast("long")
     return joined.withColumn(name, pos).drop("_pid", "_mono", "_first", "_before")

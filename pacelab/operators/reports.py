@@ -9,10 +9,12 @@ over runner rows of a whole edition.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from pacelab.course import AGE_BANDS, CHECKPOINTS, LABELS, METRICS, SEGMENT_DM
-from pacelab.functions.recode import in_list
+from pacelab.operators.ranking import dense_position
 
 GROUP = ["race", "year", "metric", "checkpoint"]
 
@@ -99,7 +101,7 @@ def split_box_stats(clean: DataFrame) -> DataFrame:
           SELECT *, qs[0] AS q1, qs[1] AS median, qs[2] AS q3, qs[2] - qs[0] AS iqr,
                  qs[0] - 1.5D * (qs[2] - qs[0]) AS lo_fence, qs[2] + 1.5D * (qs[2] - qs[0]) AS hi_fence
           FROM q)
-        SELECT f.race, f.year, f.metric, f.checkpoint, f.n, f.q1, f.median, f.q3, f.iqr,
+        SELECT /*+ BROADCAST(f) */ f.race, f.year, f.metric, f.checkpoint, f.n, f.q1, f.median, f.q3, f.iqr,
                min(CASE WHEN l.value >= f.lo_fence THEN l.value END) AS lower_whisker,
                max(CASE WHEN l.value <= f.hi_fence THEN l.value END) AS upper_whisker,
                count_if(l.value < f.lo_fence OR l.value > f.hi_fence) AS outliers
@@ -170,6 +172,61 @@ def density(values: DataFrame, keys: list[str], points: int = 200, bins: int = 5
     )
 
 
+def _category_curve(points: int, bins: int):
+    def curve(counts: pd.DataFrame) -> pd.DataFrame:
+        v, w = counts["v"].to_numpy(), counts["n"].to_numpy(dtype="float64")
+        runners, lo, hi = w.sum(), counts["lo"].iat[0], counts["hi"].iat[0]
+        if len(v) < 2:
+            return pd.DataFrame(columns=CURVE_COLUMNS)
+        spread = np.sqrt((w * (v - np.average(v, weights=w)) ** 2).sum() / (runners - 1))
+        width = spread * runners**-0.2
+        x = np.linspace(lo, hi, points)
+        total = np.array([(w * np.exp(-(((at - v) / width) ** 2) / 2)).sum() for at in x])
+        density = total / (runners * width * np.sqrt(2 * np.pi))
+        density[density < 1e-12] = 0
+        out = counts[CURVE_COLUMNS[:6]].head(1).merge(pd.DataFrame({"point": np.arange(1, points + 1)}), how="cross")
+        return out.assign(runners=int(runners), x=x, density=density, scaled=density * runners * (hi - lo) / bins)
+
+    return curve
+
+
+CURVE_SCHEMA = (
+    "race string, year int, metric string, checkpoint string, dimension string, value string, point int, "
+    "runners long, x double, density double, scaled double"
+)
+CURVE_COLUMNS = [c.split()[0] for c in CURVE_SCHEMA.split(", ")]
+
+
+def split_density_by_category(runners: DataFrame, points: int = 200, bins: int = 50) -> DataFrame:
+    """Density curves per gender, age band and runner tier over a shared range of values.
+
+    Runners are first counted per distinct value. A task then works on the counts
+    of one group, whose number follows the range of values and not the runners.
+    """
+    dimensions = ["gender", "age_cat", "runner_type"]
+    counts = _sql(
+        long_splits(runners, dimensions),
+        f"""
+        SELECT race, year, metric, checkpoint, {', '.join(dimensions)}, value AS v, count(*) AS n
+        FROM {{df}} GROUP BY ALL
+        """,
+    )
+    groups = _sql(
+        counts,
+        f"""
+        WITH l AS (SELECT race, year, metric, checkpoint, min(v) AS lo, max(v) AS hi FROM {{df}} GROUP BY ALL),
+        g AS (
+          SELECT race, year, metric, checkpoint, v, n,
+                 stack(3, {', '.join(f"'{d}', {d}" for d in dimensions)}) AS (dimension, value)
+          FROM {{df}})
+        SELECT /*+ BROADCAST(l) */ g.race, g.year, g.metric, g.checkpoint, dimension, value, v, lo, hi, sum(n) AS n
+        FROM g JOIN l ON g.race = l.race AND g.year = l.year AND g.metric = l.metric AND g.checkpoint = l.checkpoint
+        WHERE value IS NOT NULL GROUP BY ALL
+        """,
+    )
+    return groups.groupBy(*CURVE_COLUMNS[:6]).applyInPandas(_category_curve(points, bins), CURVE_SCHEMA)
+
+
 def split_histogram(clean: DataFrame, bins: int = 50) -> DataFrame:
     return histogram(long_splits(clean), GROUP, bins)
 
@@ -390,27 +447,38 @@ def weather_effect(summary: DataFrame) -> DataFrame:
     return _sql(
         summary,
         """
-        SELECT measure, count(*) AS editions,
-               CASE WHEN count(*) >= 3 AND stddev_pop(t) > 0 AND stddev_pop(v) > 0 THEN corr(t, v) END AS correlation
-        FROM (SELECT medium_temp_c AS t, stack(2, 'dnf_rate', dnf_rate, 'median_finish', median_finish) AS (measure, v)
-              FROM {df} WHERE medium_temp_c IS NOT NULL)
-        WHERE v IS NOT NULL
-        GROUP BY measure
+        WITH known AS (
+          SELECT medium_temp_c AS t, stack(2, 'dnf_rate', dnf_rate, 'median_finish', median_finish) AS (measure, v)
+          FROM {df} WHERE medium_temp_c IS NOT NULL)
+        SELECT m.measure, count(v) AS editions,
+               CASE WHEN count(v) >= 3 AND stddev_pop(t) > 0 AND stddev_pop(v) > 0 THEN corr(t, v) END AS correlation
+        FROM VALUES ('dnf_rate'), ('median_finish') AS m(measure)
+        LEFT JOIN known ON known.measure = m.measure AND v IS NOT NULL
+        GROUP BY m.measure
         """,
     )
 
 
 def pacing_profile(clean: DataFrame) -> DataFrame:
+    """Negative splits and the typical slowdown of each edition's finishers.
+
+    Hardly two runners share a ratio, so the median is looked up by position in
+    a sort that spreads an edition over many tasks.
+    """
+    ratios = clean.where("race_state = 'Finished' AND k_finish_time IS NOT NULL AND k_half_time > 0").selectExpr(
+        "race", "year", "(k_finish_time - k_half_time) / CAST(k_half_time AS DOUBLE) AS ratio"
+    )
     return _sql(
-        clean,
+        dense_position(ratios, ["race", "year"], ["ratio"], "place"),
         """
-        SELECT race, year, count(*) AS finishers, count_if(ratio < 1) AS negative_splits,
-               count_if(ratio < 1) / count(*) AS negative_share, avg(ratio) AS mean_ratio,
-               percentile(ratio, 0.5D) AS median_ratio
-        FROM (SELECT race, year, (k_finish_time - k_half_time) / CAST(k_half_time AS DOUBLE) AS ratio FROM {df}
-              WHERE race_state = 'Finished' AND k_half_time IS NOT NULL AND k_finish_time IS NOT NULL
-                AND k_half_time > 0)
-        GROUP BY race, year
+        WITH s AS (
+          SELECT race, year, count(*) AS finishers, count_if(ratio < 1) AS negative_splits, avg(ratio) AS mean_ratio
+          FROM {df} GROUP BY race, year)
+        SELECT /*+ BROADCAST(s) */ s.race, s.year, s.finishers, s.negative_splits,
+               s.negative_splits / s.finishers AS negative_share, s.mean_ratio, avg(r.ratio) AS median_ratio
+        FROM {df} r JOIN s ON r.race = s.race AND r.year = s.year
+                          AND r.place BETWEEN (s.finishers + 1) DIV 2 AND s.finishers DIV 2 + 1
+        GROUP BY s.race, s.year, s.finishers, s.negative_splits, s.mean_ratio
         """,
     )
 
@@ -485,34 +553,3 @@ def runner_counts(runners: DataFrame, only_dnf: bool = False) -> DataFrame:
         FROM g
         """,
     )
-
-
-def standard_band_columns() -> list[str]:
-    from pacelab.course import band_column_name
-
-    return [band_column_name("age_cat", b) for b in AGE_BANDS]
-
-
-__all__ = [
-    "long_splits",
-    "split_skewness",
-    "split_box_stats",
-    "split_histogram",
-    "split_density",
-    "split_trend",
-    "split_trend_by_category",
-    "validate_table",
-    "validate_splits",
-    "invalid_runners",
-    "missing_splits",
-    "dropout_hazard",
-    "checkpoint_ranks",
-    "edition_summary",
-    "weather_effect",
-    "pacing_profile",
-    "year_over_year",
-    "top_finishers",
-    "approx_split_quantiles",
-    "runner_counts",
-    "in_list",
-]

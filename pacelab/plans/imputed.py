@@ -104,6 +104,11 @@ def split_trend_by_category(spark: SparkSession, base: str) -> DataFrame:
     return reports.split_trend_by_category(enrich.with_runner_type(imputed_runners(spark, base)))
 
 
+def split_density_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Density curves of every split per gender, age band and runner tier."""
+    return reports.split_density_by_category(enrich.with_runner_type(imputed_runners(spark, base)))
+
+
 def extended_rows(spark: SparkSession, base: str) -> DataFrame:
     """Imputed runners with weather, tier and DNF shares (all editions)."""
     return enrich.enrich_features(imputed_runners(spark, base), read_table(spark, base, "race_weather"))

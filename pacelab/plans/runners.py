@@ -43,8 +43,10 @@ def _kept(cleaned: DataFrame) -> DataFrame:
 
 
 def assemble_runners(spark: SparkSession, base: str) -> DataFrame:
-    """Full raw runner table, every checkpoint cell split into time, pace, speed."""
-    return raw_runners(spark, base)
+    """Full raw runner table, every checkpoint cell split into time, pace, speed; stored by edition."""
+    raw, path = raw_runners(spark, base), work_path(spark, "raw-runners")
+    assemble.write_raw_table(raw, path)
+    return spark.read.schema(raw.schema).parquet(path).select(*raw.columns)
 
 
 def sort_by_bib(spark: SparkSession, base: str) -> DataFrame:
