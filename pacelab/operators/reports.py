@@ -173,7 +173,7 @@ def density(values: DataFrame, keys: list[str], points: int = 200, bins: int = 5
 
 
 def _category_curve(points: int, bins: int):
-    def curve(counts: pd.DataFrame) -> pd.DataFrame:
+    def fit(counts: pd.DataFrame) -> pd.DataFrame:
         v, w = counts["v"].to_numpy(), counts["n"].to_numpy(dtype="float64")
         runners, lo, hi = w.sum(), counts["lo"].iat[0], counts["hi"].iat[0]
         if len(v) < 2:
@@ -184,10 +184,11 @@ def _category_curve(points: int, bins: int):
         total = np.array([(w * np.exp(-(((at - v) / width) ** 2) / 2)).sum() for at in x])
         density = total / (runners * width * np.sqrt(2 * np.pi))
         density[density < 1e-12] = 0
-        out = counts[CURVE_COLUMNS[:6]].head(1).merge(pd.DataFrame({"point": np.arange(1, points + 1)}), how="cross")
-        return out.assign(runners=int(runners), x=x, density=density, scaled=density * runners * (hi - lo) / bins)
+        group = {c: counts[c].iat[0] for c in CURVE_COLUMNS[:6]}
+        curve = {"x": x, "density": density, "scaled": density * runners * (hi - lo) / bins}
+        return pd.DataFrame({**group, "point": np.arange(1, points + 1), "runners": int(runners), **curve})
 
-    return curve
+    return fit
 
 
 CURVE_SCHEMA = (
