@@ -33,8 +33,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """Keep one document of each group whose shingle sets overlap by 80 percent or more."""
+    return _only(docs, near_duplicates(docs, percent=80).where("kept"))
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pacelab.llm import mixing, quality
 from pacelab.llm.decontamination import benchmark_overlaps, without_benchmark_texts
 from pacelab.llm.language_id import identify_languages
@@ -77,6 +78,15 @@ def test_near_duplicates_match_all_pairs(documents, texts, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_training_mix_has_no_copies_that_overlap_by_four_fifths(spark):
+    words = invented(700, 200).split()
+    copy = [*words[:180], *invented(701, 20).split()]
+    a, b = ({tuple(w[i : i + 5]) for i in range(196)} for w in (words, copy))
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, invented(702, 200))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {1, 3}
+
+
 def test_quality_counts_match_plain_python(documents, texts, nothing):
     found = {r.doc_id: r for r in quality.quality_verdicts(documents).collect()}
     for i, text in enumerate(texts):
