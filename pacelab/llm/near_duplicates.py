@@ -23,7 +23,8 @@ from pacelab.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 8
-BLOCK_SHINGLES = 1 << 17
+#: Bounds of a block. Comparing two blocks takes memory for all their shingles and for every pair of their texts.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1 << 17, 1 << 10
 
 
 def signatures(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -138,6 +139,15 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the texts of every cluster (component, doc_id, n_shingles) into blocks of bounded size."""
+    shingles, texts = F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS
+    sizes = members.groupBy("component").agg(F.ceil(F.greatest(shingles, texts)).alias("blocks"))
+    return members.join(sizes, "component").selectExpr(
+        "component AS cluster", "doc_id", "blocks", "pmod(xxhash64(doc_id), blocks) AS block"
+    )
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by ``percent`` of their union or more.
 
@@ -163,11 +173,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     clusters = components(meeting, "clusters")
 
     members = clusters.join(first.select("doc_id", "n_shingles"), clusters.node == first.doc_id).drop("node")
-    sizes = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    members = members.join(sizes, "component").selectExpr(
-        "component AS cluster", "doc_id", "blocks", "pmod(xxhash64(doc_id), blocks) AS block"
-    )
-    sets = documents.join(members, "doc_id").select("cluster", "block", "blocks", "doc_id", "text")
+    sets = documents.join(in_blocks(members), "doc_id").select("cluster", "block", "blocks", "doc_id", "text")
     sets = sets.mapInArrow(_with_sets, "cluster long, block long, blocks long, doc_id long, shingles array<long>")
     pairs = sets.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other")).selectExpr(
         "cluster", "least(block, other) AS x", "greatest(block, other) AS y", "doc_id", "shingles"

@@ -15,7 +15,7 @@ from pacelab.llm.decontamination import benchmark_overlaps, without_benchmark_te
 from pacelab.llm.language_id import identify_languages
 from pacelab.llm.language_model import language_model_scores
 from pacelab.llm.licenses import MIT, license_scan
-from pacelab.llm.near_duplicates import near_duplicates
+from pacelab.llm.near_duplicates import in_blocks, near_duplicates
 from pacelab.llm.page_text import page_texts
 from pacelab.llm.token_counts import token_counts
 from pacelab.llm.url_filter import url_verdicts
@@ -87,6 +87,13 @@ def test_training_mix_has_no_copies_that_overlap_by_four_fifths(spark):
     assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {1, 3}
 
 
+def test_many_short_texts_are_compared_in_small_blocks(spark):
+    members = spark.range(10_000).selectExpr("0L AS component", "id AS doc_id", "6L AS n_shingles")
+    blocks = [r["count"] for r in in_blocks(members).groupBy("block").count().collect()]
+    assert sum(blocks) == 10_000
+    assert max(blocks) < 2_000
+
+
 def test_quality_counts_match_plain_python(documents, texts, nothing):
     found = {r.doc_id: r for r in quality.quality_verdicts(documents).collect()}
     for i, text in enumerate(texts):
