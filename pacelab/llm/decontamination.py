@@ -4,10 +4,15 @@ A seed hashes the words of a window at fixed positions and ignores the others,
 so a changed word spoils only the seeds that look at it. The seeds of the
 benchmark and of the documents are joined by hash; each hit is then extended
 along its alignment, word by word, with a penalty for substitutions.
+
+The masks leave no gap: wherever a fifth of an item's words or fewer are
+changed, one seed at least is unspoilt.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,9 +21,11 @@ from pyspark.sql import functions as F
 from pacelab.llm.hash_index import HashIndex
 from pacelab.llm.words import UNPUNCTUATED, hashed_words, mixed, portions, text_bytes
 
-#: Positions that each seed compares.
-MASKS = ("111010110111", "110110111011", "111100101111")
-SPAN = len(MASKS[0])
+#: Positions that each seed compares. With a fifth of 12 words or more changed, four equal words in a row remain, or
+#: three on both sides of a changed one.
+MASKS = ("1111", "1110111")
+#: Shorter items have masks of their own length, with a fifth of the positions left out in every way.
+SPAN = 12
 #: A shorter item is too common to be evidence.
 LEAST_WORDS = 5
 #: An overlap needs this many words, or the whole item if that is shorter.
@@ -26,6 +33,13 @@ OVERLAP_WORDS = 13
 SUBSTITUTION_COST = 4
 #: Benchmark words sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_WORDS = 1 << 20
+#: Aligned words that are compared at once.
+COMPARED_WORDS = 1 << 21
+
+
+def short_masks(size: int) -> list[str]:
+    """All masks over a short item that leave out a fifth of its words."""
+    return ["".join("0" if i in out else "1" for i in range(size)) for out in combinations(range(size), size // 5)]
 
 
 def seeds(words: np.ndarray, mask: str, salt: int) -> np.ndarray:
@@ -53,15 +67,15 @@ class BenchmarkIndex:
         self.ids = items["item_id"].to_pylist()
         self.words, _, self.bounds = hashed_words(*text_bytes(items["text"]), UNPUNCTUATED)
         sizes = np.diff(self.bounds)
-        masks = {mask: None for mask in MASKS}
-        masks |= {"1" * int(n): None for n in np.unique(sizes) if LEAST_WORDS <= n < SPAN}
-        self.masks, keys, places = list(masks), [], []
-        for salt, mask in enumerate(self.masks):
+        self.masks = [(mask, 0) for mask in MASKS]
+        self.masks += [(mask, n) for n in range(LEAST_WORDS, SPAN) if n in sizes for mask in short_masks(n)]
+        keys, places = [], []
+        for salt, (mask, size) in enumerate(self.masks):
             found = seeds(self.words, mask, salt)
             at = np.arange(len(found))
             item = np.searchsorted(self.bounds, at, side="right") - 1
             fits = at + len(mask) <= self.bounds[item + 1]
-            fits &= (sizes[item] == len(mask)) if len(mask) < SPAN else True
+            fits &= (sizes[item] == size) if size else (sizes[item] >= SPAN)
             keys.append(found[fits])
             places.append(at[fits])
         keys, places = np.concatenate(keys), np.concatenate(places)
@@ -72,8 +86,8 @@ class BenchmarkIndex:
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(text, item, equal words, first word, end) of the best overlap of each text and item."""
-        lined_up = set()
-        for salt, mask in enumerate(self.masks):
+        lined_up = [np.zeros((0, 3), np.int64)]
+        for salt, (mask, _) in enumerate(self.masks):
             key = self.index.find(seeds(words, mask, salt))
             hits = np.flatnonzero(key >= 0)
             text = np.searchsorted(bounds, hits, side="right") - 1
@@ -84,19 +98,42 @@ class BenchmarkIndex:
             place = self.places[np.repeat(self.first[key], times) + nth]
             item = np.searchsorted(self.bounds, place, side="right") - 1
             start = np.repeat(hits, times) - (place - self.bounds[item])
-            lined_up.update(zip(np.repeat(text, times).tolist(), item.tolist(), start.tolist()))
+            found = np.stack([np.repeat(text, times), item, start], axis=1)
+            lined_up.append(self._similar(found, words, bounds))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, start in lined_up:
+        for text, item, start in set(map(tuple, np.concatenate(lined_up).tolist())):
             a, b = max(start, int(bounds[text])), min(start + self.size(item), int(bounds[text + 1]))
             own = self.bounds[item] - start
             same = words[a:b] == self.words[a + own : b + own]
             i, j = best_overlap(same)
-            if j - i >= min(OVERLAP_WORDS, self.size(item)):
+            is_long = j - i >= min(OVERLAP_WORDS, self.size(item))
+            is_most = 5 * int(same.sum()) >= 4 * self.size(item)
+            if is_most and not is_long:
+                i, j = 0, len(same)
+            if is_most or is_long:
                 first = a + i - int(bounds[text])
                 found = (int(same[i:j].sum()), -first, first + j - i)
                 best[text, item] = max(best.get((text, item), found), found)
         return [(text, item, n, -first, end) for (text, item), (n, first, end) in sorted(best.items())]
 
+    def _similar(self, lined_up: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The alignments (text, item, start) with as many equal words as the shortest overlap needs."""
+        text, item, start = lined_up.T
+        sizes = self.bounds[item + 1] - self.bounds[item]
+        a, b = np.maximum(start, bounds[text]), np.minimum(start + sizes, bounds[text + 1])
+        ends, similar, lo = np.cumsum(b - a), [], 0
+        while lo < len(lined_up):
+            done = ends[lo - 1] if lo else 0
+            hi = max(lo + 1, int(np.searchsorted(ends, done + COMPARED_WORDS, side="right")))
+            lengths = (b - a)[lo:hi]
+            first = np.cumsum(lengths) - lengths
+            at = np.arange(lengths.sum()) + np.repeat(a[lo:hi] - first, lengths)
+            own = at + np.repeat((self.bounds[item] - start)[lo:hi], lengths)
+            equal = np.add.reduceat((words[at] == self.words[own]).astype(np.int64), first)
+            similar.append(5 * equal >= 4 * np.minimum(OVERLAP_WORDS, sizes[lo:hi]))
+            lo = hi
+        return lined_up[np.concatenate(similar)] if similar else lined_up
+
     def size(self, item: int) -> int:
         return int(self.bounds[item + 1] - self.bounds[item])
 
@@ -129,7 +166,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_words``, ``equal_words``, and the overlap's ``first_word`` and
     ``end_word`` in the document. Words compare without case (A-Z) and without the
     punctuation after them. An overlap has 13 words or more, or the whole item, and
-    about four equal words for each changed one. Items under five words are not
+    about four equal words for each changed one. An item of which four fifths of the
+    words are equal in their places is always found. Items under five words are not
     searched for. Null and empty texts match nothing; repeated items count once;
     without items or documents the result is empty.
     """

@@ -1,17 +1,19 @@
 """Corpus operators against brute-force versions, on small rows that include odd ones."""
 
 import collections
+import itertools
 import os
 import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pacelab.llm import mixing, quality
-from pacelab.llm.decontamination import benchmark_overlaps, without_benchmark_texts
+from pacelab.llm.decontamination import BenchmarkIndex, benchmark_overlaps, without_benchmark_texts
 from pacelab.llm.language_id import identify_languages
 from pacelab.llm.language_model import language_model_scores
 from pacelab.llm.licenses import MIT, license_scan
@@ -19,6 +21,7 @@ from pacelab.llm.near_duplicates import in_blocks, near_duplicates
 from pacelab.llm.page_text import page_texts
 from pacelab.llm.token_counts import token_counts
 from pacelab.llm.url_filter import url_verdicts
+from pacelab.llm.words import UNPUNCTUATED, hashed_words, text_bytes
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, source string, lang string, words int, count string"
@@ -226,6 +229,23 @@ def test_benchmark_items_with_changed_words_are_found(spark, documents, nothing)
     assert benchmark_overlaps(nothing, items).count() == 0
 
 
+@pytest.mark.parametrize("size", [5, 8, 10, 11, 12, 15, 16, 20])
+def test_benchmark_items_are_found_wherever_a_fifth_is_changed(size):
+    item = [f"w{i}" for i in range(size)]
+    index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}))
+    ways = [out for k in range(size // 5 + 1) for out in itertools.combinations(range(size), k)]
+    texts = [" ".join(["before", *("other" if i in out else w for i, w in enumerate(item)), "after"]) for out in ways]
+    words, _, bounds = hashed_words(*text_bytes(pa.array(texts)), UNPUNCTUATED)
+    assert [text for text, *_ in index.matches(words, bounds)] == list(range(len(ways)))
+
+
+def test_long_benchmark_item_with_every_sixth_word_changed():
+    item = [f"w{i}" for i in range(60)]
+    index = BenchmarkIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}))
+    text = " ".join(w if i % 6 else "other" for i, w in enumerate(item))
+    assert len(index.matches(*hashed_words(*text_bytes(pa.array([text])), UNPUNCTUATED)[::2])) == 1
+
+
 def test_licenses_in_any_layout(spark, nothing):
     copy = "MIT License\n\nCopyright (c) 2019 Somebody\n\n" + MIT.replace(" ", "\n  ", 40).lower()
     rows = [(1, copy), (2, "Some text.\nReleased under the MIT Licence!\nMore."), (3, MIT + " More."), (4, None), (5, "...")]
