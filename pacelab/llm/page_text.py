@@ -19,9 +19,8 @@ from pacelab.llm.url_filter import with_parts
 from pacelab.llm.words import portions
 from pacelab.session import materialize
 
-#: A subtree is a template's if it is on this many different pages and this share of the host's.
+#: A subtree is a template's if it is on this many different pages of a host, however large the host is.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.1
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
@@ -158,7 +157,7 @@ def block_texts(main: Element, templates: frozenset | set) -> str:
 
 def _hashes(batches):
     for part in portions(batches, "html"):
-        pages, hosts, bodies, hashes = [], [], [], []
+        hosts, bodies, hashes = [], [], []
         for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
             main = _main(PageTree(html or "").root)
             body = int.from_bytes(_digest(block_texts(main, frozenset())), "little", signed=True)
@@ -166,8 +165,13 @@ def _hashes(batches):
             bodies.append(body)
             hashes.append(sorted(set(subtree_hashes(main).values())))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(bodies, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))],
-            names=["host", "body", "subtrees"],
+            [
+                part.column("page_id"),
+                pa.array(hosts, pa.string()),
+                pa.array(bodies, pa.int64()),
+                pa.array(hashes, pa.list_(pa.int64())),
+            ],
+            names=["page_id", "host", "body", "subtrees"],
         )
 
 
@@ -181,18 +185,17 @@ def _extract(batches):
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, templates): the hashes of the subtrees that recur on many different pages of a host.
+    """(page_id, host, templates): the hashes of a page's subtrees that recur on several different pages of its host.
 
-    Pages with the same text count once. As a template is on a tenth of a host's
-    pages or more, its list stays as short as a few pages' elements.
+    Pages with the same text count once. Pages without such subtrees are left out.
     """
-    found = pages.select("host", "html").mapInArrow(_hashes, "host string, body long, subtrees array<long>")
-    found = materialize(found.distinct(), "page-subtrees")
-    sizes = found.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = found.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    often = counts.where(F.col("count") >= LEAST_PAGES).join(sizes, "host")
-    often = often.where(F.col("count") >= LEAST_SHARE * F.col("pages"))
-    return often.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    schema = "page_id long, host string, body long, subtrees array<long>"
+    found = materialize(pages.select("page_id", "host", "html").mapInArrow(_hashes, schema), "page-subtrees")
+    different = found.select("host", "body", "subtrees").distinct()
+    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    often = counts.where(F.col("count") >= LEAST_PAGES).drop("count")
+    own = found.select("page_id", "host", F.explode("subtrees").alias("subtree")).join(often, ["host", "subtree"])
+    return own.groupBy("page_id", "host").agg(F.collect_set("subtree").alias("templates"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -205,6 +208,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     pages = with_parts(pages.select(F.col("page_id").cast("long"), "url", "html"))
     templates = materialize(site_templates(pages), "site-templates")
-    rows = pages.join(templates, "host", "left").select("page_id", "url", "html", "templates")
+    same_page = pages.page_id.eqNullSafe(templates.page_id) & (pages.host == templates.host)
+    rows = pages.join(templates, same_page, "left").select(pages.page_id, "url", "html", "templates")
     texts = rows.mapInArrow(_extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

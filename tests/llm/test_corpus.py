@@ -272,6 +272,12 @@ def test_page_text_without_templates(spark):
     assert page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_box_on_few_pages_of_a_large_site_is_a_template(spark):
+    rows = [(i, f"http://site.example/{i}", f"<div>{'<div>Our <b>shop</b></div>' * (i < 6)}<p>Text {i}</div>") for i in range(100)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(100)}
+
+
 def test_url_rules_and_trees(spark):
     rules = {"com/": "allow", "a.com/x/": "block", "org/": "block"}
     urls = ["http://B.a.com/x/1?q=1", "http://a.com/y", "https://z.org/", "nonsense", None, "http://xa.com/x/1", "http://q.net/1"]
