@@ -31,7 +31,9 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var".split()
 )
-#: Running text is never a template, as several pages may carry the same article.
+#: Whole lists and tables may be menus or layout, but single items and cells may be facts that several articles share.
+LISTS = frozenset("ul ol dl table".split())
+#: Apart from these, running text is never a template, as several pages may carry the same article.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl li dt dd table tr td th figure figcaption hr br".split())
 #: A start tag of these ends an open paragraph.
 ENDS_PARAGRAPH = PROSE | frozenset("address article aside div footer form header main menu nav section".split())
@@ -130,7 +132,7 @@ def subtree_hashes(main: Element) -> dict[int, int]:
         whole = f"<{element.tag}>{''.join(parts)}</>"
         digest = int.from_bytes(_digest(whole), "little", signed=True)
         texts[id(element)] = f"<{digest}>"
-        if element.tag not in PROSE | INLINE | {"article", "main", "html"} and any(parts):
+        if element.tag not in (PROSE - LISTS) | INLINE | {"article", "main", "html"} and any(parts):
             found[id(element)] = digest
     return found
 

@@ -278,6 +278,13 @@ def test_box_on_few_pages_of_a_large_site_is_a_template(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(100)}
 
 
+def test_plain_menus_and_layout_tables_are_templates(spark):
+    menu = "<ul><li><a href='/'>Home</a><li><a href='/a'>About</a></ul><table><tr><td>Call us</table><dl><dt>Open<dd>9 to 5</dl>"
+    rows = [(i, f"http://site.example/{i}", f"{menu}<p>Text {i}<ul><li>Salt<li>Item {i}</ul>") for i in range(8)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i} Salt Item {i}" for i in range(8)}
+
+
 def test_url_rules_and_trees(spark):
     rules = {"com/": "allow", "a.com/x/": "block", "org/": "block"}
     urls = ["http://B.a.com/x/1?q=1", "http://a.com/y", "https://z.org/", "nonsense", None, "http://xa.com/x/1", "http://q.net/1"]
