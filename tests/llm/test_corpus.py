@@ -5,7 +5,9 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -23,6 +25,7 @@ from pacelab.llm.token_counts import token_counts
 from pacelab.llm.url_filter import url_verdicts
 from pacelab.llm.words import UNPUNCTUATED, hashed_words, text_bytes
 
+COMMON_LICENSES = Path("/usr/share/common-licenses")
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, source string, lang string, words int, count string"
 
@@ -256,6 +259,31 @@ def test_licenses_in_any_layout(spark, nothing):
     assert license_scan(nothing).count() == 0
 
 
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_long_licenses_in_any_width(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    rows = []
+    for name, license in files.items():
+        whole = (COMMON_LICENSES / name).read_text()
+        terms = whole.split("END OF TERMS AND CONDITIONS")[0]
+        head, *parts = terms.split("\n\n")
+        heads = [p for p in parts if "Copyright (C)" in p]
+        narrow = "\n\n".join([head, *(p if p in heads else textwrap.fill(p, 50) for p in parts)])
+        rows += [(len(rows) + k, text, license) for k, text in enumerate([whole, terms, narrow])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, expected string")
+    assert {r.doc_id: r.license for r in license_scan(docs).collect()} == {i: license for i, _, license in rows}
+
+
+def test_license_headers_of_source_files(spark):
+    lines = [
+        "// SPDX-License-Identifier: MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later",
+        '   Licensed under the Apache License, Version 2.0 (the "License");',
+    ]
+    docs = spark.createDataFrame([(i, f"{line}\nint x;") for i, line in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: r.notices for r in license_scan(docs).collect()} == {0: ["MIT"], 1: ["GPL-2.0"], 2: ["Apache-2.0"]}
+
+
 def test_page_text_without_templates(spark):
     def page(i):
         return (
