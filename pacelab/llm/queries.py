@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelab.llm import quality
+from pacelab.llm.centroids import cluster_vectors
 from pacelab.llm.decontamination import benchmark_overlaps
 from pacelab.llm.language_id import identify_languages
 from pacelab.llm.language_model import language_model_scores
+from pacelab.llm.lexical_search import ranked_documents
 from pacelab.llm.licenses import license_scan
 from pacelab.llm.mixing import mixture, text_weight
 from pacelab.llm.near_duplicates import near_duplicates
+from pacelab.llm.packing import packed_pieces
 from pacelab.llm.page_text import page_texts
 from pacelab.llm.token_counts import token_counts
 from pacelab.llm.url_filter import matching_rule, url_verdicts, with_parts
@@ -27,15 +30,16 @@ URL_RULES = {
     "net/fr/": "block",
 }
 VOCABULARY = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
+def vocabulary_path(name: str = VOCABULARY) -> str:
     """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(folds: int) -> Column:
@@ -100,3 +104,18 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under models of the corpus; a seventh is held out from learning."""
     return language_model_scores(table(spark, folder, "documents"), vocabulary_path(), _fold(7) == 2)
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    return packed_pieces(table(spark, folder, "documents"), vocabulary_path(WORD_VOCABULARY))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with how tight each cluster is."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
