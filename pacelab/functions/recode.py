@@ -38,7 +38,7 @@ EXCLUDED_STATES = ["Other", "DQ - No Reason Was Given", "DQ - SWITCH from HALF t
 
 # Token of a Hamburg coded age class: two digits after a space or word
 # character and before a space or colon, or a whitespace between H and 1.
-HAMBURG_TOKEN_RE = r"(?<=[\s\w])\d{2}(?=[\s:])|(?<=H)\s(?=1)"
+HAMBURG_TOKEN_RE = r"(?<=[ \w])\d{2}(?=[ :])|(?<=H)\s(?=1)"
 
 # Hamburg token to band: open classes, then five-year bands, then 70+.
 HAMBURG_OPEN_TOKENS = [" ", "20", "U20", "30", "35", "JA"]
@@ -108,7 +108,7 @@ def age_from_yob(yob: str, year: str) -> str:
     """Age at the race from a one- or two-digit birth year."""
     y = f"try_cast({yob} AS INT)"
     birth = f"CASE WHEN {y} <= {year} % 100 THEN {y} + 2000 ELSE {y} + 1900 END"
-    return f"CASE WHEN {yob} RLIKE '^[0-9]{{1,2}}$' THEN {year} - ({birth}) END"
+    return f"CASE WHEN {yob} RLIKE '^[0-9]{{1,2}}\\\\z' THEN {year} - ({birth}) END"
 
 
 def age_band(age: str) -> str:

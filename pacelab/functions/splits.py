@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pacelab.course import LABELS
 
-TIME_RE = "^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]$"
-PACE_RE = "^[0-9]{2}:[0-5][0-9]$"
-SPEED_RE = "^([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Patterns end with \z, as $ would let a closing line break pass.
+TIME_RE = r"^[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]\\z"
+PACE_RE = r"^[0-9]{2}:[0-5][0-9]\\z"
+SPEED_RE = r"^([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 
 # Unit conversions from mile-based pages: pace divides by 1.609, speed
 # multiplies by 1.60934. The two constants differ on purpose.
 MILE_PACE_DIVISOR = "1.609D"
-MILE_SPEED_FACTOR = "1.60934BD"
+MILE_SPEED_FACTOR = "1.60934"
 
 
 def lit(s: str) -> str:
@@ -69,8 +70,9 @@ def mile_pace_to_km(p: str) -> str:
 
 
 def mph_to_kmh(s: str) -> str:
-    """mph to km/h, rounded to 2 decimals half to even on the exact product."""
-    return f"CAST(bround(CAST({s} AS DECIMAL(20,10)) * {MILE_SPEED_FACTOR}, 2) AS DOUBLE)"
+    """mph to km/h, rounded to 2 decimals half to even on the exact product; beyond ten digits on the double one."""
+    exact = f"CAST(bround(try_cast({s} AS DECIMAL(20,10)) * {MILE_SPEED_FACTOR}BD, 2) AS DOUBLE)"
+    return f"coalesce({exact}, rint({s} * {MILE_SPEED_FACTOR}D * 100D) / 100D)"
 
 
 def speed_from_pace(pace: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,13 +73,15 @@ def assemble_runners(result_rows: DataFrame, split_records: DataFrame) -> DataFr
     return joined.selectExpr(*cols)
 
 
-def bib_order_columns() -> list[str]:
-    """Sort keys of the bib order: numeric bibs, then other text, then null."""
-    numeric = "trim(run_no) RLIKE '^[0-9]+$'"
+def bib_order() -> list[str]:
+    """Sort keys of the bib order: numeric bibs of any length by their number, then other text, then null."""
+    bib, numeric = "trim(run_no)", r"trim(run_no) RLIKE '^[0-9]+\\z'"
+    number = f"trim(LEADING '0' FROM {bib})"
     return [
-        f"CASE WHEN {numeric} THEN 0 WHEN run_no IS NOT NULL THEN 1 ELSE 2 END AS _bib_group",
-        f"CASE WHEN {numeric} THEN CAST(trim(run_no) AS DECIMAL(38,0)) END AS _bib_number",
-        f"CASE WHEN NOT {numeric} THEN trim(run_no) END AS _bib_text",
+        f"CASE WHEN {numeric} THEN 0 WHEN run_no IS NOT NULL THEN 1 ELSE 2 END",
+        f"CASE WHEN {numeric} THEN length({number}) END",
+        f"CASE WHEN {numeric} THEN {number} ELSE {bib} END",
+        "idp",
     ]
 
 
@@ -88,26 +92,14 @@ def sort_by_bib(raw: DataFrame) -> DataFrame:
     the largest edition is spread over many tasks; the position is then a
     running count that only needs per-partition offsets.
     """
-    keyed = raw.selectExpr("*", *bib_order_columns())
+    *keys, last = bib_order()
+    names = [f"_bib{i}" for i in range(len(keys))]
+    keyed = raw.selectExpr("*", *[f"{key} AS {name}" for key, name in zip(keys, names)])
     others = [c for c in raw.columns if c not in ("race", "year", "idp", "run_no")]
-    order = ["_bib_group", "_bib_number", "_bib_text", "idp"] + others
-    ranked = dense_position(keyed, ["race", "year"], order, "position")
+    ranked = dense_position(keyed, ["race", "year"], [*names, last, *others], "position")
     return ranked.select("race", "year", "idp", "run_no", "position")
 
 
-def write_raw_table(raw: DataFrame, path: str) -> None:
-    """Write the full raw table to a new folder by race and year, rows in bib order."""
-    keyed = raw.selectExpr("*", *bib_order_columns())
-    order = ["race", "year", "_bib_group", "_bib_number", "_bib_text", "idp"]
-    (
-        keyed.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .drop("_bib_group", "_bib_number", "_bib_text")
-        .write.partitionBy("race", "year")
-        .parquet(path)
-    )
-
-
 #: Stands for null in exported text; text that starts with a backslash gets a second one.
 NULL_TEXT = "\\N"
 CSV_FORMAT = {
@@ -121,21 +113,18 @@ CSV_FORMAT = {
 }
 
 
-def write_csv_editions(df: DataFrame, path: str) -> None:
-    """Write rows as CSV text with a header, in one folder per race and year of the new folder ``path``.
+def save_csv(rows: DataFrame, path: str, keys: Iterable[str]) -> None:
+    """Write rows as CSV text with a header, in one folder per value of the keys.
 
     Null and empty text stay distinct, and so do blanks, quotes and line breaks.
     """
-    texts = [c for c, kind in df.dtypes if kind == "string" and c != "race"]
-    marked = df.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
-    spread = marked.repartitionByRange("race", "year", "idp")
-    spread.write.partitionBy("race", "year").options(**CSV_FORMAT, quoteAll="true", emptyValue="").csv(path)
-
-
-def read_csv_editions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back with its declared column types."""
-    stored = StructType(sorted(schema.fields, key=lambda field: field.name in ("race", "year")))
-    rows = spark.read.schema(stored).options(**CSV_FORMAT, multiLine="true", emptyValue="").csv(path)
-    texts = [f.name for f in schema if f.dataType.typeName() == "string" and f.name != "race"]
-    unmarked = rows.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts})
-    return unmarked.select(*schema.names)
+    texts = [c for c, kind in rows.dtypes if kind == "string" and c not in keys]
+    marked = rows.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in texts})
+    marked.write.partitionBy(*keys).options(**CSV_FORMAT, quoteAll="true", emptyValue="").csv(path)
+
+
+def load_csv(spark: SparkSession, paths: list[str], schema: StructType, root: str) -> DataFrame:
+    """Read such files back with their declared types; the schema has the stored columns first, then ``run`` and the keys."""
+    rows = spark.read.schema(schema).options(**CSV_FORMAT, multiLine="true", emptyValue="", basePath=root).csv(paths)
+    texts = [f.name for f in schema[: schema.names.index("run")] if f.dataType.typeName() == "string"]
+    return rows.withColumns({c: F.when(F.startswith(c, F.lit("\\")), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts})

@@ -269,9 +269,9 @@ def with_drop_reasons(raw: DataFrame) -> DataFrame:
     return c.flush()
 
 
-def clean_runners(raw: DataFrame) -> DataFrame:
+def kept_rows(judged: DataFrame) -> DataFrame:
     """The clean typed runner table: rows no rule dropped."""
-    return with_drop_reasons(raw).filter("drop_reason IS NULL").select(*CLEAN_COLUMNS)
+    return judged.filter("drop_reason IS NULL").select(*CLEAN_COLUMNS)
 
 
 def audit_rules_table(spark) -> DataFrame:

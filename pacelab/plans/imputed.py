@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pacelab.course import RUNNER, split_cols
+from pacelab.course import EDITION, RUNNER, split_cols
 from pacelab.operators import comparison, enrich, impute, reports
 from pacelab.operators.clean import CLEAN_COLUMNS
 from pacelab.operators.regression_fill import regression_fill
-from pacelab.plans.runners import clean_table
-from pacelab.session import stage, store_editions
+from pacelab.plans.runners import RECORDS, clean_table
+from pacelab.plans.stored import VARIANT, origin, runner_store, stored_table
+from pacelab.session import stage, work_tables
 from pacelab.sources.tables import read_table
 
 
@@ -48,15 +52,19 @@ def rebuild_from_pace(spark: SparkSession, base: str) -> DataFrame:
     return knn_rebuilt(spark, base).select(*RUNNER, *split_cols())
 
 
-def _valid(rebuilt: DataFrame, variant: str) -> DataFrame:
+def _imputed(spark: SparkSession, base: str, variant: str, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rounded and validated runners, stored by edition and variant."""
-    kept = impute.valid_rows(impute.round_splits(rebuilt)).selectExpr(*CLEAN_COLUMNS, f"'{variant}' AS variant")
-    return store_editions(kept, f"imputed-{variant}", ("race", "year", "variant"))
+
+    def build() -> DataFrame:
+        rebuilt = impute.round_splits(stage(impute.impute(clean_table(spark, base), fill), "rebuilt"))
+        return impute.valid_rows(rebuilt).selectExpr(*CLEAN_COLUMNS, f"'{variant}' AS variant")
+
+    return stored_table(spark, base, f"imputed_{variant}", RECORDS, build, VARIANT)
 
 
 def imputed_runners(spark: SparkSession, base: str) -> DataFrame:
     """Runners imputed by nearest neighbours."""
-    return _valid(knn_rebuilt(spark, base), "knn")
+    return _imputed(spark, base, "knn", impute.knn_fill)
 
 
 def impute_knn_runners(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +73,7 @@ def impute_knn_runners(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_iterative_runners(spark: SparkSession, base: str) -> DataFrame:
     """Runners imputed by regression of each pace on the others."""
-    return _valid(stage(impute.impute(clean_table(spark, base), regression_fill), "regression-rebuilt"), "iter")
+    return _imputed(spark, base, "iter", regression_fill)
 
 
 def compare_imputers(spark: SparkSession, base: str) -> DataFrame:
@@ -109,27 +117,41 @@ def split_density_by_category(spark: SparkSession, base: str) -> DataFrame:
     return reports.split_density_by_category(enrich.with_runner_type(imputed_runners(spark, base)))
 
 
-def extended_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Imputed runners with weather, tier and DNF shares (all editions)."""
-    return enrich.enrich_features(imputed_runners(spark, base), read_table(spark, base, "race_weather"))
+def published_editions(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Extended rows of the editions without any null cell, and the null-cell report of all editions.
+
+    Editions with a null keep what an earlier run stored of them, which isn't returned.
+    """
+    store, source = runner_store(spark, base), origin(spark, base, (*RECORDS, "race_weather"))
+    if store.source("extended_report") != source:
+        imputed = imputed_runners(spark, base)
+        with work_tables(spark), store.update() as update:
+            rows = stage(enrich.enrich_features(imputed, read_table(spark, base, "race_weather")), "extended")
+            report = stage(enrich.null_cells(rows), "extended-report")
+            whole = rows.join(F.broadcast(report.where("written")), EDITION, "left_semi")
+            covers = [(r.race, r.year) for r in report.where("written").collect()]
+            update.replace("extended_knn", whole, VARIANT, covers=covers)
+            update.replace("extended_report", report, order=(), source=source)
+    report = store.read("extended_report")
+    return store.read("extended_knn").join(F.broadcast(report.where("written")), EDITION, "left_semi"), report
 
 
 def published_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Extended rows of the editions without any null cell (what gets written)."""
-    ext = stage(extended_rows(spark, base), "extended")
-    ok = enrich.null_cells(ext).filter("written").select("race", "year")
-    return ext.join(ok, ["race", "year"], "left_semi")
+    return published_editions(spark, base)[0]
 
 
 def publish_extended_editions(spark: SparkSession, base: str) -> DataFrame:
-    """Null-cell report per edition; editions with none are the ones written."""
-    return enrich.null_cells(extended_rows(spark, base))
+    """Store the extended rows of every edition without a null cell; report all editions."""
+    return published_editions(spark, base)[1]
 
 
 def extended_runners(spark: SparkSession, base: str) -> DataFrame:
     """Both imputed variants with weather, tier and DNF shares, for editions without a gap in either."""
-    weather = read_table(spark, base, "race_weather")
     variants = [imputed_runners(spark, base), impute_iterative_runners(spark, base)]
-    knn, regressed = (enrich.enrich_features(rows, weather) for rows in variants)
-    rows = stage(knn.unionByName(regressed), "extended-variants")
-    return store_editions(enrich.complete_editions(rows, len(variants)), "extended", ("race", "year", "variant"))
+
+    def build() -> DataFrame:
+        weather = read_table(spark, base, "race_weather")
+        knn, regressed = (enrich.enrich_features(rows, weather) for rows in variants)
+        return enrich.complete_editions(stage(knn.unionByName(regressed), "extended-variants"), len(variants))
+
+    return stored_table(spark, base, "extended_runners", (*RECORDS, "race_weather"), build, VARIANT)

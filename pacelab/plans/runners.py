@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from pacelab.course import CHECKPOINTS, pace_cols
 from pacelab.functions.recode import runner_type
 from pacelab.operators import assemble, changes, clean
-from pacelab.session import stage, store_editions, work_path
+from pacelab.plans.stored import runner_store, stored_table
+from pacelab.session import stage, work_path, work_tables
 from pacelab.sources.tables import read_table
+from pacelab.store import TableStore
+
+#: The tables that the runner table is made from.
+RECORDS = ("result_rows", "split_records")
 
 
 def raw_runners(spark: SparkSession, base: str) -> DataFrame:
@@ -21,32 +26,20 @@ def raw_runners(spark: SparkSession, base: str) -> DataFrame:
     return assemble.assemble_runners(read_table(spark, base, "result_rows"), read_table(spark, base, "split_records"))
 
 
-def cleaning_stage(spark: SparkSession, base: str, races: list[str] | None = None) -> DataFrame:
-    """All raw runners with typed splits and the first rule that drops each.
-
-    Written once to the work folder: the clean table and the audit both read
-    it, and filters on its derived columns stay cheap.
-    """
-    raw = raw_runners(spark, base)
-    if races:
-        raw = raw.filter(F.col("race").isin(races))
-    return stage(clean.with_drop_reasons(raw), "cleaning")
-
-
-def clean_table(spark: SparkSession, base: str, races: list[str] | None = None) -> DataFrame:
-    """The clean typed runner table."""
-    return _kept(cleaning_stage(spark, base, races))
+def cleaning_stage(spark: SparkSession, base: str) -> DataFrame:
+    """All raw runners with typed splits and the first rule that drops each, written once to the work folder."""
+    return stage(clean.with_drop_reasons(raw_runners(spark, base)), "cleaning")
 
 
-def _kept(cleaned: DataFrame) -> DataFrame:
-    return cleaned.filter(F.col("drop_reason").isNull()).select(*clean.CLEAN_COLUMNS)
+def clean_table(spark: SparkSession, base: str, **wanted) -> DataFrame:
+    """The clean typed runner table, or chosen races and years of it, as in ``race="London"``."""
+    build = lambda: clean.kept_rows(cleaning_stage(spark, base))
+    return stored_table(spark, base, "clean_runners", RECORDS, build, **wanted)
 
 
 def assemble_runners(spark: SparkSession, base: str) -> DataFrame:
-    """Full raw runner table, every checkpoint cell split into time, pace, speed; stored by edition."""
-    raw, path = raw_runners(spark, base), work_path(spark, "raw-runners")
-    assemble.write_raw_table(raw, path)
-    return spark.read.schema(raw.schema).parquet(path).select(*raw.columns)
+    """Full raw runner table, every checkpoint cell split into time, pace, speed; stored by edition in bib order."""
+    return stored_table(spark, base, "raw_runners", RECORDS, lambda: raw_runners(spark, base), order=assemble.bib_order())
 
 
 def sort_by_bib(spark: SparkSession, base: str) -> DataFrame:
@@ -56,36 +49,36 @@ def sort_by_bib(spark: SparkSession, base: str) -> DataFrame:
 
 def clean_runners(spark: SparkSession, base: str) -> DataFrame:
     """All six races cleaned into one typed runner table, stored by race and year."""
-    return store_editions(clean_table(spark, base), "clean-runners")
+    return clean_table(spark, base)
 
 
 def export_full_csv(spark: SparkSession, base: str) -> DataFrame:
-    """The full raw runner table, exported as CSV text per edition and read back."""
-    rows, path = raw_runners(spark, base), work_path(spark, "export")
-    assemble.write_csv_editions(rows, path)
-    return assemble.read_csv_editions(spark, path, rows.schema)
+    """The full raw runner table, exported as CSV text per edition and read back.
+
+    A later export replaces the editions that have changed.
+    """
+    store = runner_store(spark, base)
+    with store.update() as update:
+        update.replace("raw_runners_csv", raw_runners(spark, base), save=assemble.save_csv, load=assemble.load_csv)
+    return store.read("raw_runners_csv", assemble.load_csv)
 
 
 def changed_editions(spark: SparkSession, base: str, since: str = "2023-06-01 00:00:00 UTC") -> DataFrame:
     """What detail fetches after ``since`` changed in the clean table, per edition.
 
-    The clean table as of ``since`` is stored by edition; only the editions with
-    changes are then written anew.
+    The clean table as of ``since`` is stored; only the editions with changes are
+    then written anew.
     """
     entries, records = read_table(spark, base, "result_rows"), read_table(spark, base, "split_records")
     earlier = records.where(F.col("fetched_at") <= F.lit(since).cast("timestamp"))
-    before, after = (
-        _kept(stage(clean.with_drop_reasons(assemble.assemble_runners(entries, r)), name))
-        for r, name in ((earlier, "clean-before"), (records, "clean-after"))
-    )
-    report = stage(changes.changed_editions(before, after), "changes")
-    # An edition without clean rows today has nothing to replace its old ones, so they are left out at once.
-    path, still_there = work_path(spark, "clean-current"), F.broadcast(report.where("runners_after > 0"))
-    replaced = after.join(still_there.where("rebuild"), ["race", "year"], "left_semi")
-    for rows, mode in ((before.join(still_there, ["race", "year"], "left_semi"), "append"), (replaced, "overwrite")):
-        spread = rows.repartitionByRange("race", "year", "idp").write.partitionBy("race", "year")
-        spread.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
-    return report
+    store, states = TableStore(spark, work_path(spark, "clean-store")), []
+    with work_tables(spark):
+        for known in (earlier, records):
+            judged = stage(clean.with_drop_reasons(assemble.assemble_runners(entries, known)), "cleaning")
+            with store.update() as update:
+                update.replace("clean_runners", clean.kept_rows(judged))
+            states.append(store.read("clean_runners"))
+    return changes.changed_editions(*states)
 
 
 def cleaning_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -115,5 +108,5 @@ def pace_by_tier(clean_df: DataFrame) -> DataFrame:
 
 def london_pace_by_tier(spark: SparkSession, base: str) -> DataFrame:
     """How mean pace changes along the course per runner tier, London finishers."""
-    finishers = clean_table(spark, base, ["London"]).filter(F.col("race_state") == "Finished")
+    finishers = clean_table(spark, base, race="London").filter(F.col("race_state") == "Finished")
     return pace_by_tier(finishers)

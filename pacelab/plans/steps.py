@@ -69,7 +69,7 @@ def age_from_birth_year(spark: SparkSession, base: str) -> DataFrame:
     age = recode.age_from_yob("yob", "year")
     return (
         raw_runners(spark, base)
-        .filter("race = 'Stockholm' AND yob RLIKE '^[0-9]{1,2}$'")
+        .filter("race = 'Stockholm' AND yob RLIKE '^[0-9]{1,2}\\\\z'")
         .selectExpr(*RUNNER, f"CAST({age} AS INT) AS age")
         .selectExpr(*RUNNER, "age", f"{recode.age_band('age')} AS age_cat")
     )

@@ -8,6 +8,9 @@ machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,15 +41,41 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
 
     This is ``spark.checkpoint.dir`` where the cluster names one, otherwise a
-    folder in the warehouse, which executors share as well.
+    folder in the warehouse. A warehouse on a machine's own disk only does where
+    driver and executors are one process.
     """
     named = spark.conf.get("spark.checkpoint.dir", None)
-    return named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+    if named:
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse}/_work"
+
+
+_made: ContextVar[list[str] | None] = ContextVar("work folders made in the current block", default=None)
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that the block makes when it ends; their rows must be stored elsewhere by then."""
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one intermediate table under the shared folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/pacelab/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/pacelab/{name}-{uuid.uuid4().hex}"
+    if (made := _made.get()) is not None:
+        made.append(path)
+    return path
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -64,9 +93,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 stage = materialize
 
-
-def store_editions(df: DataFrame, name: str, keys: tuple[str, ...] = ("race", "year")) -> DataFrame:
-    """Store a table with one folder per edition and read it back with its declared types."""
-    path = work_path(df.sparkSession, name)
-    df.repartitionByRange(*keys, "idp").write.partitionBy(*keys).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

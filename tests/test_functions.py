@@ -49,6 +49,21 @@ def test_mile_units(spark):
     assert one(spark, mph_to_kmh("x"), 7.45, "double") == 11.99
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\t", "\u2028", " ", "\x00"])
+def test_odd_ends_of_cells_give_null(spark, end):
+    """Cells made up with a closing line break, tab or blank."""
+    for parse, text in ((parse_time, "00:25:00"), (parse_pace, "05:00"), (parse_speed, "12.5")):
+        assert one(spark, parse("x"), text + end) is None
+    assert one(spark, recode.age_from_yob("x", "2021"), "85" + end) is None
+
+
+def test_huge_numbers(spark):
+    assert one(spark, mph_to_kmh("x"), 99999999999.0, "double") == 160933999998.39
+    assert one(spark, mph_to_kmh("x"), 1e300, "double") == pytest.approx(1.60934e300)
+    assert one(spark, parse_speed("x"), "9" * 40) == 1e40
+    assert one(spark, parse_time("x"), "1" * 40 + ":00:00") is None
+
+
 def test_last_split_takes_largest_time(spark):
     times = [1500, 3000, 3000] + [None] * 7
     df = spark.createDataFrame([tuple(times)], ", ".join(f"t{i} int" for i in range(10)))
@@ -57,7 +72,7 @@ def test_last_split_takes_largest_time(spark):
 
 
 @pytest.mark.parametrize(
-    "label,band", [("M45 1970-74", "45-49"), ("MH 1985-94", "18-39"), ("JA", "18-39"), ("M25 x", "25")]
+    "label,band", [("M45 1970-74", "45-49"), ("MH 1985-94", "18-39"), ("JA", "18-39"), ("M25 x", "25"), ("M45\t1970-74", "M45\t1970-74"), ("M\t45:", "M\t45:")]
 )
 def test_hamburg_classes(spark, label, band):
     assert one(spark, recode.decode_age_class("x"), label) == band

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from pacelab.course import CHECKPOINTS, split_cols
-from pacelab.operators import enrich, evaluate, features, impute, reports
+from pacelab.operators import assemble, enrich, evaluate, features, impute, reports
 
 SPLITS = split_cols()
 CLEAN_SCHEMA = "race string, year int, idp string, gender string, age_cat string, race_state string, " \
@@ -173,3 +173,11 @@ def test_values_on_a_bin_edge_belong_to_the_bin_that_starts_there(spark):
     values = spark.createDataFrame([("a", float(v)) for v in (0, 17, 34)], "k string, value double")
     bins = {r.bin: r["count"] for r in reports.histogram(values, ["k"], 50).collect()}
     assert sorted(b for b, n in bins.items() if n) == [1, 26, 50]
+
+
+def test_bibs_of_any_length_sort_by_number(spark):
+    """Bibs made up with leading zeros, blanks, 40 digits and a closing line break."""
+    bibs = ["9" * 40, " 10 ", "0000000000000000000000000000000000000000009", "10\n", "A1", None, "000", "8"]
+    rows = [("London", 2019, str(i), b) for i, b in enumerate(bibs)]
+    ranked = assemble.sort_by_bib(spark.createDataFrame(rows, "race string, year int, idp string, run_no string"))
+    assert [r.run_no for r in ranked.orderBy("position").collect()] == ["000", "8", bibs[2], " 10 ", "9" * 40, "10\n", "A1", None]

@@ -5,24 +5,12 @@ import pytest
 from test_operators import CLEAN_SCHEMA, clean_row
 
 from pacelab.course import CHECKPOINTS
-from pacelab.operators import assemble, changes, comparison, enrich, forecast, impute
+from pacelab.operators import changes, comparison, enrich, forecast, impute
 from pacelab.operators.regression_fill import regression_fill
-from pacelab.session import store_editions
 
 PACES = [f"{k}_pace" for k in CHECKPOINTS]
 
 
-def test_csv_export_keeps_every_text(spark, tmp_path):
-    # Texts made up to break a careless CSV writer.
-    texts = [None, "", " ", "\\N", "\\", 'a,"b"\\"', "one\ntwo\r\n", '"', "é ☃ ", "#x", "007", "\t", "007"]
-    schema = "race string, year int, idp string, note string"
-    df = spark.createDataFrame([("New York", 2019, "1", t) for t in texts], schema)
-    assemble.write_csv_editions(df, str(tmp_path / "csv"))
-    back = assemble.read_csv_editions(spark, str(tmp_path / "csv"), df.schema)
-    assert back.schema == df.schema
-    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
-
-
 def test_changed_editions(spark):
     before = [clean_row("same"), clean_row("gone"), clean_row("new state", state="Started"), clean_row("old", year=2018)]
     after = [clean_row("same"), clean_row("same"), clean_row("new state"), clean_row("added"), clean_row("old", year=2018)]
@@ -74,12 +62,6 @@ def test_only_complete_editions_in_all_variants(spark):
     assert {r["race"] for r in enrich.complete_editions(df, 2).collect()} == {"A"}
 
 
-def test_stored_editions_keep_rows_types_and_order(spark):
-    df = spark.createDataFrame([clean_row("007"), clean_row("007"), clean_row("8", race="São 1/2")], CLEAN_SCHEMA)
-    back = store_editions(df, "stored")
-    assert back.schema == df.schema and back.exceptAll(df).count() == df.exceptAll(back).count() == 0
-
-
 def test_stored_forecast_model_knows_unseen_categories(spark, tmp_path):
     weather = {c: 1.0 for c in enrich.WEATHER_COLUMNS}
     columns = ["race", "year", "idp", "gender", "age_cat", "k_finish_time", *forecast.KNOWN_AT_HALF, *weather]
