@@ -1,20 +1,18 @@
 """Model dataset preparation: power transform, scaling, one-hots and splits.
 
 Fitting returns small parameter tables; applying them is one projection.
-The Yeo-Johnson power is fitted per column from counts per distinct value
-(bounded by the value range, not by the number of runners), one column per
-task, by maximum likelihood.
+Powers and percentiles come from sums over all tasks, so no task ever gathers
+the values of a column.
 """
 
 from __future__ import annotations
 
 import json
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from pacelab.course import CHECKPOINTS, split_cols
+from pacelab.operators.distribution import exact_percentiles, fit_powers
 from pacelab.operators.enrich import DNF_COLUMNS, WEATHER_COLUMNS
 from pacelab.operators.ranking import dense_position
 
@@ -59,76 +57,6 @@ def yj_inverse_sql(y: str, lam: str) -> str:
     )
 
 
-def _yj(x: np.ndarray, lam: float) -> np.ndarray:
-    out = np.empty_like(x)
-    pos = x >= 0
-    if abs(lam) < 1e-12:
-        out[pos] = np.log1p(x[pos])
-    else:
-        out[pos] = np.expm1(lam * np.log1p(x[pos])) / lam
-    if abs(lam - 2) < 1e-12:
-        out[~pos] = -np.log1p(-x[~pos])
-    else:
-        out[~pos] = -np.expm1((2 - lam) * np.log1p(-x[~pos])) / (2 - lam)
-    return out
-
-
-def _log_variance(x: np.ndarray, w: np.ndarray, lam: float) -> float:
-    """Log variance of the transformed values.
-
-    For values of one sign the common scale is taken out first and added back in
-    logs: far from zero a transform with a negative power is constant to double
-    precision, and its plain variance would be rounding noise.
-    """
-    shift = 0.0
-    if x.min() >= 0 or x.max() < 0:
-        power = lam if x.min() >= 0 else 2 - lam
-        logs = np.log1p(np.abs(x))
-        centre = np.average(logs, weights=w)
-        psi = logs - centre if abs(power) < 1e-12 else np.expm1(power * (logs - centre)) / power
-        shift = 2 * power * centre
-    else:
-        psi = _yj(x, lam)
-    variance = np.average((psi - np.average(psi, weights=w)) ** 2, weights=w)
-    return shift + np.log(variance) if np.isfinite(variance) and variance > 0 else np.inf
-
-
-def yj_loglik(x: np.ndarray, w: np.ndarray, lam: float) -> float:
-    """Yeo-Johnson log-likelihood of weighted distinct values ``x`` for power ``lam``."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        jacobian = (lam - 1) * (w * np.sign(x) * np.log1p(np.abs(x))).sum()
-        return float(jacobian - 0.5 * w.sum() * _log_variance(x, w, lam))
-
-
-def fit_lambda(x: np.ndarray, w: np.ndarray) -> float:
-    """Maximum-likelihood power over all real values.
-
-    The bracket doubles towards the better end until the best power lies inside
-    it, then a golden-section search narrows it down.
-    """
-    lo, hi = -2.0, 2.0
-    while True:
-        grid = np.linspace(lo, hi, 81)
-        found = np.array([yj_loglik(x, w, g) for g in grid])
-        i = int(np.argmax(found))
-        if 0 < i < len(grid) - 1 or hi - lo > 1e6:
-            break
-        lo, hi = (lo * 2 - hi, hi) if i == 0 else (lo, hi * 2 - lo)
-    a, b = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
-    phi = (np.sqrt(5) - 1) / 2
-    for _ in range(80):
-        c, d = b - phi * (b - a), a + phi * (b - a)
-        a, b = (a, d) if yj_loglik(x, w, c) > yj_loglik(x, w, d) else (c, b)
-    return float((a + b) / 2)
-
-
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = pdf["value"].to_numpy(dtype="float64")
-    w = pdf["w"].to_numpy(dtype="float64")
-    lam = None if len(x) < 2 else fit_lambda(x, w)
-    return pd.DataFrame({"column": [pdf["column"].iat[0]], "lambda": [lam]})
-
-
 def skewness_table(df: DataFrame, columns: list[str]) -> DataFrame:
     """n and sample skewness of each column over all rows."""
     return _sql(
@@ -149,21 +77,14 @@ def fit_yeo_johnson(df: DataFrame, columns: list[str], gate: bool = True) -> Dat
     With ``gate`` only columns whose skewness lies outside [-0.1, 0.1] are
     transformed; constant columns never are.
     """
-    skew = skewness_table(df, columns)
-    counts = _long(df, columns).groupBy("column", "value").count().withColumnRenamed("count", "w")
-    lambdas = counts.groupBy("column").applyInPandas(_fit_group, "column string, lambda double")
-    cond = "NOT s.constant AND s.skewness IS NOT NULL"
-    if gate:
-        cond += f" AND (s.skewness < {SKEW_LOW} OR s.skewness > {SKEW_HIGH})"
-    return _sql(
-        skew,
-        f"""
-        SELECT s.column, s.n, s.skewness, coalesce({cond}, false) AS transformed,
-               CASE WHEN {cond} THEN l.lambda END AS lambda
-        FROM {{df}} s LEFT JOIN {{l}} l ON s.column = l.column
-        """,
-        l=lambdas,
-    )
+    rows = skewness_table(df, columns).collect()
+    skewed = [
+        r.column for r in rows
+        if not r.constant and r.skewness is not None and not (gate and SKEW_LOW <= r.skewness <= SKEW_HIGH)
+    ]
+    powers = fit_powers(df, skewed)
+    fitted = [(r.column, r.n, r.skewness, r.column in powers, powers.get(r.column)) for r in rows]
+    return df.sparkSession.createDataFrame(fitted, "column string, n long, skewness double, transformed boolean, lambda double")
 
 
 def apply_yeo_johnson(df: DataFrame, params: DataFrame) -> DataFrame:
@@ -179,19 +100,17 @@ def apply_yeo_johnson(df: DataFrame, params: DataFrame) -> DataFrame:
 def fit_transform_columns(df: DataFrame, task: str, splits: list[str] | None = None) -> dict:
     """Fit robust (splits), standard (weather, and DNF shares for class) and one-hot parameters.
 
-    One aggregate pass; the result is a small dictionary of parameters.
+    ``df`` is read several times; the result is a small dictionary of parameters.
     """
     if task not in ("class", "reg"):
         raise ValueError("task must be 'class' or 'reg'")
     splits = splits or split_cols()
     standard = WEATHER_COLUMNS + (DNF_COLUMNS if task == "class" else [])
-    aggs = [f"percentile(`{c}`, array(0.25D, 0.5D, 0.75D)) AS `q__{c}`" for c in splits]
-    aggs += [f"avg(`{c}`) AS `mean__{c}`" for c in standard] + [f"stddev_pop(`{c}`) AS `sd__{c}`" for c in standard]
+    aggs = [f"avg(`{c}`) AS `mean__{c}`" for c in standard] + [f"stddev_pop(`{c}`) AS `sd__{c}`" for c in standard]
     aggs += [f"array_sort(collect_set(`{c}`)) AS `vals__{c}`" for c in CATEGORIES]
     row = df.selectExpr(*aggs).collect()[0]
     robust = {}
-    for c in splits:
-        q = row[f"q__{c}"]
+    for c, q in exact_percentiles(df, splits, (0.25, 0.5, 0.75)).items():
         iqr = (q[2] - q[0]) if q else 1.0
         robust[c] = (q[1] if q else 0.0, iqr if iqr else 1.0)
     std = {c: (row[f"mean__{c}"] or 0.0, row[f"sd__{c}"] or 1.0) for c in standard}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from pacelab.course import CHECKPOINTS, split_cols
-from pacelab.operators import assemble, enrich, evaluate, features, impute, reports
+from pacelab.operators import assemble, distribution, enrich, evaluate, features, impute, reports
 
 SPLITS = split_cols()
 CLEAN_SCHEMA = "race string, year int, idp string, gender string, age_cat string, race_state string, " \
@@ -98,15 +98,43 @@ def test_auc_with_ties(spark):
     assert rep["auc"] == pytest.approx((1 + 1 + 1 + 0.5) / 4)
 
 
-def test_yeo_johnson_fit_matches_numpy_grid(spark):
-    rng = np.random.default_rng(3)
-    values = np.round(rng.lognormal(8, 0.3, 300)).astype(int)
-    rows = [clean_row(f"r{i}", k_5_time=int(v)) for i, v in enumerate(values)]
-    fit = features.fit_yeo_johnson(spark.createDataFrame(rows, CLEAN_SCHEMA), ["k_5_time"]).collect()[0]
-    grid = np.linspace(-3, 3, 6001)
-    w = np.ones(len(values))
-    best = grid[np.argmax([features.yj_loglik(values.astype(float), w, g) for g in grid])]
-    assert fit["transformed"] and fit["lambda"] == pytest.approx(best, abs=2e-3)
+def likelihood(x, power):
+    psi = distribution.yeo_johnson(x, power)
+    return -len(x) / 2 * np.log(psi.var()) + (power - 1) * (np.sign(x) * np.log1p(abs(x))).sum()
+
+
+def test_powers_maximise_the_likelihood(spark):
+    draw = np.random.default_rng(3)
+    columns = {
+        "times": np.exp(9.6 + 0.25 * draw.normal(size=900)).round(),
+        "negative": -np.exp(3 + 0.5 * draw.normal(size=900)),
+        "both": draw.normal(size=900) ** 3,
+        "steep": (1 + (20 + draw.normal(size=900)) * 30) ** (1 / 30) - 1,
+    }
+    df = spark.createDataFrame(list(zip(*(map(float, v) for v in columns.values()))), list(columns)).repartition(5)
+    fitted = {r["column"]: r for r in features.fit_yeo_johnson(df, list(columns), gate=False).collect()}
+    for c, x in columns.items():
+        power = fitted[c]["lambda"]
+        assert likelihood(x, power) >= max(likelihood(x, power + d) for d in (-0.01, 0.01)), c
+    assert fitted["times"]["lambda"] == pytest.approx(0, abs=0.3) and fitted["steep"]["lambda"] > 10
+    flat = spark.createDataFrame([(1.0, None)] * 5, "a double, b double")
+    assert [(r["column"], r["transformed"]) for r in features.fit_yeo_johnson(flat, ["a", "b"]).collect()] == [("a", False)]
+
+
+def test_exact_percentiles_equal_numpy(spark):
+    draw = np.random.default_rng(4)
+    columns = {
+        "close": 1000 + draw.normal(size=5000) * 1e-7,
+        "wide": draw.normal(size=5000) * 10.0 ** draw.integers(-200, 200, 5000),
+        "ties": draw.integers(-3, 3, 5000).astype(float),
+        "one": np.full(5000, -0.0),
+    }
+    df = spark.createDataFrame(list(zip(*(map(float, v) for v in columns.values()))), list(columns)).repartition(6)
+    shares = (0.0, 0.25, 0.5, 0.75, 0.999, 1.0)
+    found = distribution.exact_percentiles(df.selectExpr("*", "CAST(NULL AS DOUBLE) AS empty"), [*columns, "empty"], shares)
+    for c, x in columns.items():
+        assert found[c] == pytest.approx(np.quantile(x, shares), rel=1e-12), c
+    assert found["empty"] is None
 
 
 def _brute_knn(rows, k):
@@ -155,18 +183,6 @@ def test_knn_fill_matches_brute_force(spark):
         assert filled[idp][f"{CHECKPOINTS[c]}_pace"] == pytest.approx(v)
 
 
-def test_power_of_values_far_from_zero():
-    """Finish times in seconds: the fit recovers the power that made them skewed."""
-    import numpy as np
-
-    normal = np.random.default_rng(5).normal(size=4000)
-    times = np.exp(9.6 + 0.25 * normal)
-    assert features.fit_lambda(times, np.ones_like(times)) == pytest.approx(0, abs=0.15)
-    assert features.fit_lambda(-times, np.ones_like(times)) == pytest.approx(2, abs=0.15)
-    steep = (1 + 30 * (20 + normal)) ** (1 / 30) - 1
-    assert features.fit_lambda(steep, np.ones_like(steep)) > 10
-
-
 def test_values_on_a_bin_edge_belong_to_the_bin_that_starts_there(spark):
     from pacelab.operators import reports
 
