@@ -287,8 +287,9 @@ def dedupe_runners(df: DataFrame) -> DataFrame:
 
 
 def imputation_input(clean: DataFrame) -> DataFrame:
-    """One repaired row per runner; splits that the clean table lacks are flagged."""
-    return repair(missing_flags(dedupe_runners(clean)))
+    """One repaired row per runner; splits that the clean table lacks are flagged, and null paces counted."""
+    missing = " + ".join(f"int({c} IS NULL)" for c in PACES)
+    return repair(missing_flags(dedupe_runners(clean))).selectExpr("*", f"{missing} AS missing_paces")
 
 
 def filled_paces(rows: DataFrame, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacelab.course import EDITION, RUNNER, split_cols
-from pacelab.operators import comparison, enrich, impute, reports
+from pacelab.operators import comparison, enrich, factors, impute, reports, tracing
 from pacelab.operators.clean import CLEAN_COLUMNS
 from pacelab.operators.regression_fill import regression_fill
-from pacelab.plans.runners import RECORDS, clean_table
+from pacelab.plans.runners import RECORDS, clean_table, cleaning_stage
 from pacelab.plans.stored import VARIANT, origin, runner_store, stored_table
 from pacelab.session import stage, work_tables
 from pacelab.sources.tables import read_table
 
 
+IMPUTERS = {"knn": impute.knn_fill, "iter": regression_fill}
+
+
 def repaired_table(spark: SparkSession, base: str) -> DataFrame:
     return impute.repair(clean_table(spark, base))
 
@@ -43,28 +44,29 @@ def robust_scale_paces(spark: SparkSession, base: str) -> DataFrame:
     return impute.robust_scale_paces(repaired_table(spark, base))
 
 
-def knn_rebuilt(spark: SparkSession, base: str) -> DataFrame:
-    """Rows after nearest-neighbour filling and rebuilding, before rounding."""
-    return stage(impute.impute(clean_table(spark, base)), "knn-rebuilt")
+def rebuilt_runners(spark: SparkSession, base: str, variant: str = "knn") -> DataFrame:
+    """All runners after filling and rebuilding, before rounding and validation."""
+    build = lambda: stage(impute.impute(clean_table(spark, base), IMPUTERS[variant]), "rebuilt")
+    return stored_table(spark, base, f"rebuilt_{variant}", RECORDS, build)
 
 
 def rebuild_from_pace(spark: SparkSession, base: str) -> DataFrame:
-    return knn_rebuilt(spark, base).select(*RUNNER, *split_cols())
+    return rebuilt_runners(spark, base).select(*RUNNER, *split_cols())
 
 
-def _imputed(spark: SparkSession, base: str, variant: str, fill: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _imputed(spark: SparkSession, base: str, variant: str) -> DataFrame:
     """Rounded and validated runners, stored by edition and variant."""
 
     def build() -> DataFrame:
-        rebuilt = impute.round_splits(stage(impute.impute(clean_table(spark, base), fill), "rebuilt"))
-        return impute.valid_rows(rebuilt).selectExpr(*CLEAN_COLUMNS, f"'{variant}' AS variant")
+        rounded = impute.round_splits(rebuilt_runners(spark, base, variant))
+        return impute.valid_rows(rounded).selectExpr(*CLEAN_COLUMNS, f"'{variant}' AS variant")
 
     return stored_table(spark, base, f"imputed_{variant}", RECORDS, build, VARIANT)
 
 
 def imputed_runners(spark: SparkSession, base: str) -> DataFrame:
     """Runners imputed by nearest neighbours."""
-    return _imputed(spark, base, "knn", impute.knn_fill)
+    return _imputed(spark, base, "knn")
 
 
 def impute_knn_runners(spark: SparkSession, base: str) -> DataFrame:
@@ -73,18 +75,35 @@ def impute_knn_runners(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_iterative_runners(spark: SparkSession, base: str) -> DataFrame:
     """Runners imputed by regression of each pace on the others."""
-    return _imputed(spark, base, "iter", regression_fill)
+    return _imputed(spark, base, "iter")
 
 
 def compare_imputers(spark: SparkSession, base: str) -> DataFrame:
     """How far each imputer is off on known paces that were hidden from it."""
     rows = stage(impute.imputation_input(clean_table(spark, base)), "imputation-input")
-    return comparison.imputer_errors(rows, {"knn": impute.knn_fill, "iter": regression_fill})
+    return comparison.imputer_errors(rows, IMPUTERS)
+
+
+def imputation_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every runner's way through imputation, per edition and race state."""
+    return tracing.imputation_audit(impute.round_splits(rebuilt_runners(spark, base)))
+
+
+def trace_runners(spark: SparkSession, base: str) -> DataFrame:
+    """Which step lost each runner, or that the runner is published."""
+    return tracing.trace_runners(
+        read_table(spark, base, "result_rows"),
+        read_table(spark, base, "split_records"),
+        cleaning_stage(spark, base),
+        tracing.first_violation(impute.round_splits(rebuilt_runners(spark, base))),
+        publish_extended_editions(spark, base).select(*EDITION, "written"),
+    )
 
 
-def imputed_invalid_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Runners dropped after imputation for inconsistent splits, by race_state."""
-    return impute.invalid_by_state(impute.round_splits(knn_rebuilt(spark, base)))
+def dropout_factors(spark: SparkSession, base: str) -> DataFrame:
+    """The effect of race, gender, age band and temperature on the odds of dropping out."""
+    weather = enrich.edition_weather(read_table(spark, base, "race_weather"))
+    return factors.dropout_factors(clean_table(spark, base), weather.select(*EDITION, "medium_temp"))
 
 
 def runner_type(spark: SparkSession, base: str) -> DataFrame:
