@@ -16,7 +16,8 @@ from pacelab.session import materialize
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
-SLOTS = 4096
+#: Slots for each doubling of the key; whatever the weights, none then holds over 0.3 percent of a large source.
+SLOTS = 128
 
 
 def text_weight() -> Column:
@@ -57,19 +58,20 @@ def mixture(documents: DataFrame, size: Column, weight: Column, seed: int = 0) -
     null source is a source of its own. Returns ``doc_id``, ``size``, ``source``,
     ``source_size``, ``target``, ``times`` and ``taken`` (times the size). Where a
     budget ends within a document, the document is taken if its larger part fits.
-    Documents of size 0 are taken with the epochs alone. The same seed gives the
+    Documents of size 0 are taken with the epochs alone, so a source of nothing
+    else isn't taken at all. Repeated rows are taken alike; an empty table gives
+    an empty result. The same seed gives the
     same mix, whatever the partitioning.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)
+    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / F.lit(2.0**52)
     rows = documents.select(F.col("doc_id").cast("long"), "source", size.cast("long").alias("size"), weight.alias("weight"))
-    # 1 - u ** (1 / w) rises with the exponential key -ln(u) / w and lies between 0 and 1.
-    rows = rows.withColumn("key", 1 - F.pow(draw, 1 / F.col("weight"))).drop("weight")
-    rows = materialize(rows.withColumn("slot", F.floor(F.col("key") * SLOTS)), "mixture-keys")
+    rows = rows.withColumn("key", -F.log(draw) / F.col("weight")).drop("weight")
+    rows = materialize(rows.withColumn("slot", F.floor(F.log2("key") * SLOTS)), "mixture-keys")
 
     slots = materialize(rows.groupBy("source", "slot").agg(F.sum("size").alias("slot_size")), "mixture-slots")
     targets = source_targets(slots.groupBy("source").agg(F.sum("slot_size").alias("source_size")))
     targets = targets.withColumn(
-        "epochs", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+        "epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     ).withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
     in_order = Window.partitionBy("source").orderBy("slot")
     ends = slots.withColumn("until", F.sum("slot_size").over(in_order)).withColumn("before", F.col("until") - F.col("slot_size"))
@@ -91,6 +93,7 @@ def mixture(documents: DataFrame, size: Column, weight: Column, seed: int = 0) -
 
 def mixed_documents(documents: DataFrame, decided: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them, all columns unchanged."""
-    times = decided.where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
-    repeated = documents.join(times, "doc_id").withColumn("_times", F.explode(F.expr("sequence(1L, _times)")))
+    name = max([*documents.columns, "times"], key=len) + "_"  # longer than any other name, so a new one
+    times = decided.where("times > 0").groupBy("doc_id").agg(F.max("times").alias(name))
+    repeated = documents.join(times, "doc_id").withColumn(name, F.explode(F.sequence(F.lit(1).cast("long"), F.col(name))))
     return repeated.select(*documents.columns)

@@ -2,13 +2,14 @@
 
 Every element that could be part of a site's template is hashed with all it
 contains. Spark counts on how many different pages of a host each hash occurs;
-those on many are deleted, together with elements that name themselves menus,
-adverts and the like.
+those on many are deleted. Elements that name themselves menus, adverts and the
+like go too, unless they hold most of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ LEAST_PAGES = 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
-    "script style noscript template head title nav aside form footer menu dialog button select textarea iframe svg "
+    "script style noscript template head title nav aside footer menu dialog button select textarea iframe svg "
     "object canvas audio video datalist".split()
 )
 INLINE = frozenset(
@@ -37,22 +38,37 @@ LISTS = frozenset("ul ol dl table".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl li dt dd table tr td th figure figcaption hr br".split())
 #: A start tag of these ends an open paragraph.
 ENDS_PARAGRAPH = PROSE | frozenset("address article aside div footer form header main menu nav section".split())
+#: What an item or cell ends if it is still open, and the elements it doesn't look beyond.
+ENDS_ITEMS = {
+    "li": ({"li"}, {"ul", "ol"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"table"}),
+    "th": ({"td", "th"}, {"table"}),
+    "tr": ({"tr"}, {"table"}),
+}
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|disqus|footer|header|masthead"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|cookies?|consent|disclaimer|footer|header|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*"
     r"|subscribe|widget|toolbar)(?:$|[\s_-])",
     re.I,
 )
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus)(?:$|[\s_-])", re.I)
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
+#: An element that only its name, role or form tag speaks against stays if it holds a larger share of the page's text.
+MOST_TEXT, MOST_COMMENTS = 0.5, 0.9
 
 
 class Element:
-    """An element with its tag and its content: texts and elements in page order."""
+    """An element with its tag and its content: texts and elements in page order.
 
-    __slots__ = ("content", "dropped", "tag")
+    ``muted`` is true inside elements that are always dropped; ``size`` counts the other letters of a doubtful one.
+    """
+
+    __slots__ = ("content", "dropped", "muted", "size", "tag")
 
-    def __init__(self, tag: str, dropped: bool = False):
-        self.tag, self.dropped, self.content = tag, dropped, []
+    def __init__(self, tag: str, dropped: bool = False, muted: bool = False):
+        self.tag, self.dropped, self.muted, self.content, self.size = tag, dropped, muted, [], 0
 
 
 class PageTree(HTMLParser):
@@ -61,44 +77,61 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
-        self.open = [self.root]
+        self.open, self.n_open, self.letters = [self.root], Counter(), 0
+        self.doubtful: list[tuple[Element, float]] = []
         self.feed(html)
         self.close()
+        self._cut(1)
+        for element, most in self.doubtful:
+            element.dropped = element.size <= most * self.letters
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             return
         if tag in ENDS_PARAGRAPH:
-            self._end("p", ENDS_PARAGRAPH - PROSE)
+            self._end({"p"}, ENDS_PARAGRAPH - PROSE)
+        if tag in ENDS_ITEMS:
+            self._end(*ENDS_ITEMS[tag])
         named = dict(attrs)
         words = f"{named.get('class') or ''} {named.get('id') or ''}"
         # The head of an article carries its title.
-        inside = any(e.tag == "article" for e in self.open)
-        dropped = (
-            tag in DROPPED
-            or (tag == "header" and not inside)
-            or (tag not in ("article", "main") and bool(NAMED.search(words)) and not (tag in PROSE and tag[0] == "h"))
-            or (named.get("role") or "").lower() in ROLES
-            or "hidden" in named
-        )
-        element = Element(tag, dropped)
+        always = tag in DROPPED or "hidden" in named or (tag == "header" and not self.n_open["article"])
+        element = Element(tag, always, always or self.open[-1].muted)
+        if not always:
+            can_be_named = tag not in ("article", "main") and not (tag in PROSE and tag[0] == "h")
+            if can_be_named and COMMENTS.search(words):
+                self.doubtful.append((element, MOST_COMMENTS))
+            elif tag == "form" or (can_be_named and NAMED.search(words)) or (named.get("role") or "").lower() in ROLES:
+                self.doubtful.append((element, MOST_TEXT))
         self.open[-1].content.append(element)
         if tag not in VOID:
+            element.size = -self.letters
             self.open.append(element)
+            self.n_open[tag] += 1
 
     def handle_endtag(self, tag):
-        self._end(tag, frozenset())
+        self._end({tag}, frozenset())
 
-    def _end(self, tag: str, not_past: frozenset) -> None:
+    def _end(self, tags, not_past) -> None:
+        if not any(self.n_open[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
+            if self.open[i].tag in tags:
+                self._cut(i)
                 return
             if self.open[i].tag in not_past:
                 return
 
+    def _cut(self, i: int) -> None:
+        for element in self.open[i:]:
+            element.size += self.letters
+            self.n_open[element.tag] -= 1
+        del self.open[i:]
+
     def handle_data(self, data):
         self.open[-1].content.append(data)
+        if not self.open[-1].muted:
+            self.letters += len(data.strip())
 
 
 def _main(root: Element) -> Element:
