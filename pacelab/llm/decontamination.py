@@ -26,15 +26,15 @@ from pacelab.llm.words import UNPUNCTUATED, hashed_words, mixed, portions, text_
 MASKS = ("1111", "1110111")
 #: Shorter items have masks of their own length, with a fifth of the positions left out in every way.
 SPAN = 12
-#: A shorter item is too common to be evidence.
+#: A shorter item is found only as a whole line or text, as it is too common within others.
 LEAST_WORDS = 5
 #: An overlap needs this many words, or the whole item if that is shorter.
 OVERLAP_WORDS = 13
 SUBSTITUTION_COST = 4
 #: Benchmark words sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_WORDS = 1 << 20
-#: Aligned words that are compared at once.
-COMPARED_WORDS = 1 << 21
+#: Aligned words that are compared at once, and places of items that are held at once.
+COMPARED_WORDS, HELD_PLACES = 1 << 21, 1 << 20
 
 
 def short_masks(size: int) -> list[str]:
@@ -83,6 +83,27 @@ class BenchmarkIndex:
         self.places = places[order]
         distinct, self.first, self.count = np.unique(keys[order], return_index=True, return_counts=True)
         self.index = HashIndex(distinct)
+        self.short: dict[int, list[int]] = {}
+        for item in np.flatnonzero((sizes > 0) & (sizes < LEAST_WORDS)).tolist():
+            self.short.setdefault(self._line(self.words, self.bounds[item], sizes[item]), []).append(item)
+        self.short_index = HashIndex(np.array(list(self.short), dtype=np.uint64))
+
+    @staticmethod
+    def _line(words: np.ndarray, start: int, size: int) -> int:
+        return int(seeds(words[start : start + size], "1" * size, size)[0])
+
+    def whole_lines(self, words: np.ndarray, bounds: np.ndarray, lines: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """Items under five words that are a whole line, given the first words of all lines; the first one in each text."""
+        ends, found, items = np.append(lines[1:], len(words)), {}, list(self.short.values())
+        for size in range(1, LEAST_WORDS if items else 1):
+            at = lines[ends - lines == size]
+            key = self.short_index.find(seeds(words, "1" * size, size)[at])
+            for start, k in zip(at[key >= 0].tolist(), key[key >= 0].tolist()):
+                text = int(np.searchsorted(bounds, start, side="right")) - 1
+                first = start - int(bounds[text])
+                for item in items[k]:
+                    found.setdefault((text, item), (text, item, size, first, first + size))
+        return list(found.values())
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(text, item, equal words, first word, end) of the best overlap of each text and item."""
@@ -93,13 +114,15 @@ class BenchmarkIndex:
             text = np.searchsorted(bounds, hits, side="right") - 1
             inside = hits + len(mask) <= bounds[text + 1]
             hits, text, key = hits[inside], text[inside], key[hits[inside]]
-            times = self.count[key]
-            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            place = self.places[np.repeat(self.first[key], times) + nth]
-            item = np.searchsorted(self.bounds, place, side="right") - 1
-            start = np.repeat(hits, times) - (place - self.bounds[item])
-            found = np.stack([np.repeat(text, times), item, start], axis=1)
-            lined_up.append(self._similar(found, words, bounds))
+            portion = np.cumsum(self.count[key]) // HELD_PLACES
+            for part in np.split(np.arange(len(key)), np.flatnonzero(np.diff(portion)) + 1):
+                times = self.count[key[part]]
+                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                place = self.places[np.repeat(self.first[key[part]], times) + nth]
+                item = np.searchsorted(self.bounds, place, side="right") - 1
+                start = np.repeat(hits[part], times) - (place - self.bounds[item])
+                found = np.stack([np.repeat(text[part], times), item, start], axis=1)
+                lined_up.append(self._similar(found, words, bounds))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, item, start in set(map(tuple, np.concatenate(lined_up).tolist())):
             a, b = max(start, int(bounds[text])), min(start + self.size(item), int(bounds[text + 1]))
@@ -141,8 +164,10 @@ class BenchmarkIndex:
 def _find(index):
     def find(batches):
         for part in portions(batches, "text"):
-            words, _, bounds = hashed_words(*text_bytes(part.column("text")), UNPUNCTUATED)
-            found = index.value.matches(words, bounds)
+            data, offsets = text_bytes(part.column("text"))
+            words, starts, bounds = hashed_words(data, offsets, UNPUNCTUATED)
+            lines = np.union1d(np.searchsorted(starts, np.flatnonzero(data == 10)), bounds[:-1])
+            found = index.value.matches(words, bounds) + index.value.whole_lines(words, bounds, lines[lines < len(words)])
             ids, items = part.column("doc_id").to_pylist(), index.value
             columns = [
                 [ids[text] for text, *_ in found],
@@ -167,8 +192,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``end_word`` in the document. Words compare without case (A-Z) and without the
     punctuation after them. An overlap has 13 words or more, or the whole item, and
     about four equal words for each changed one. An item of which four fifths of the
-    words are equal in their places is always found. Items under five words are not
-    searched for. Null and empty texts match nothing; repeated items count once;
+    words are equal in their places is always found. Items under five words are found
+    where they are a whole line or text. Null and empty texts match nothing; repeated items count once;
     without items or documents the result is empty.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")

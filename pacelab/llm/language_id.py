@@ -22,6 +22,7 @@ CENTROIDS = 4
 CLUSTER_ROUNDS = 8
 #: Labelled texts per language that the centroids are fitted on, about.
 SAMPLE_TEXTS = 1000
+PORTION_TEXTS = 1024
 #: A text is rejected below this share of the least cosine among a centroid's own texts.
 REJECTION_SHARE = 0.5
 
@@ -61,9 +62,16 @@ def clustered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centroids, np.array([best[nearest == i].min(initial=1) for i in range(len(centroids))])
 
 
+def _parts(batches):
+    """Portions with bounded numbers of letters and of texts."""
+    for part in portions(batches, "text"):
+        for at in range(0, part.num_rows, PORTION_TEXTS):
+            yield part.slice(at, PORTION_TEXTS)
+
+
 def _document_frequencies(batches):
     total = np.zeros(DIMENSIONS)
-    for part in portions(batches, "text"):
+    for part in _parts(batches):
         total += (trigram_counts(part.column("text")) > 0).sum(axis=0)
     yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["texts"])
 
@@ -87,18 +95,20 @@ def _fit(idf: np.ndarray):
 def fit_centroids(labelled: DataFrame):
     """(languages, centroids, least cosines, idf) from the columns ``text`` and ``lang``; None without usable rows.
 
-    Fits on a sample by hash of about ``SAMPLE_TEXTS`` texts per language, or all
-    where there are fewer.
+    How many texts hold a trigram is counted over all of them. The centroids are
+    fitted on a sample by hash of ``SAMPLE_TEXTS`` texts per language at most,
+    about; repeated texts count once there.
     """
     labelled = labelled.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     sizes = materialize(labelled.groupBy("lang").count(), "language-sizes")
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("count") < F.lit(SAMPLE_TEXTS * (1 << 20))
-    sample = materialize(labelled.join(sizes, "lang").where(share).select("lang", "text"), "language-sample")
-    found = sample.select("text").mapInArrow(_document_frequencies, "texts array<double>").toArrow()["texts"]
+    sample = materialize(labelled.join(sizes, "lang").where(share).select("lang", "text").distinct(), "language-sample")
+    found = labelled.select("text").mapInArrow(_document_frequencies, "texts array<double>").toArrow()["texts"]
     if not len(found) or not sample.count():
         return None
     seen = np.sum([x.values.to_numpy() for x in found], axis=0)
-    idf = (np.log((1 + sample.count()) / (1 + seen)) + 0.1).astype(np.float32)
+    n_texts = sizes.agg(F.sum("count")).first()[0]
+    idf = (np.log((1 + n_texts) / (1 + seen)) + 0.1).astype(np.float32)
     fitted = sample.groupBy("lang").applyInArrow(_fit(idf), "lang string, least double, centroid array<double>")
     fitted = fitted.toArrow().sort_by("lang")
     centroids = np.array([x.values.to_numpy() for x in fitted["centroid"]], dtype=np.float32)
@@ -111,13 +121,14 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text``, and ``text`` and ``lang`` to learn from; other
     columns are ignored. Returns ``doc_id``, ``lang_pred`` (a language of
     ``labelled``), ``score`` (cosine, 0 to 1) and ``rejected`` (too far from every
-    known language). A null text or one without a letter gives ``und``, 0 and true;
-    so does every text if there is nothing to learn from.
+    known language). Repeated rows are judged alike. A null text or one without a letter gives ``und``, 0 and true;
+    so does every text if there is nothing to learn from. An empty table gives an
+    empty result.
     """
     model = documents.sparkSession.sparkContext.broadcast(fit_centroids(labelled))
 
     def predict(batches):
-        for part in portions(batches, "text"):
+        for part in _parts(batches):
             named, best, far = ["und"] * part.num_rows, np.zeros(part.num_rows), np.full(part.num_rows, True)
             if model.value:
                 langs, centroids, least, idf = model.value

@@ -23,7 +23,7 @@ from pacelab.session import materialize
 ROUNDS = 2
 #: Words sent to every task; counts of all others are joined.
 FREQUENT_WORDS = 1 << 18
-#: A longer word is scored in slices of this many bytes.
+#: A longer word is worked on in slices of this many bytes; segmentations run across them.
 SLICE_BYTES = 1 << 14
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,35 +70,51 @@ class Lattice:
             found[:, k:, k] = self.index.find(run.ravel()).reshape(run.shape)
         return found
 
-    def _forward(self, logs: np.ndarray) -> np.ndarray:
-        n, length, width = logs.shape
+    def _ends(self, words: np.ndarray, lo: int, hi: int) -> np.ndarray:
+        """The pieces that end at the bytes from ``lo`` to ``hi``, wherever they begin."""
+        first = max(0, lo - self.width + 1)
+        return self._pieces(words[:, first:hi])[:, lo - first :]
+
+    def _forward(self, words: np.ndarray) -> np.ndarray:
+        """Log probability of everything before each byte, over all segmentations."""
+        n, length = words.shape
         total = np.full((n, length + 1), -np.inf)
         total[:, 0] = 0
-        for end in range(1, length + 1):
-            k = min(end, width)
-            total[:, end] = _log_sum(total[:, end - k : end][:, ::-1] + logs[:, end - 1, :k])
+        for lo in range(0, length, SLICE_BYTES):
+            logs = self.log_weights[self._ends(words, lo, min(length, lo + SLICE_BYTES))]
+            for i in range(logs.shape[1]):
+                end = lo + i + 1
+                k = min(end, logs.shape[2])
+                total[:, end] = _log_sum(total[:, end - k : end][:, ::-1] + logs[:, i, :k])
+        return total
+
+    def _backward(self, words: np.ndarray) -> np.ndarray:
+        """Log probability of everything from each byte on."""
+        n, length = words.shape
+        total = np.full((n, length + 1), -np.inf)
+        total[:, length] = 0
+        for lo in reversed(range(0, length, SLICE_BYTES)):
+            hi = min(length, lo + SLICE_BYTES)
+            logs = self.log_weights[self._ends(words, lo, min(length, hi + self.width - 1))]
+            for start in range(hi - 1, lo - 1, -1):
+                k = np.arange(min(length - start, logs.shape[2]))
+                total[:, start] = _log_sum(total[:, start + 1 + k] + logs[:, start - lo + k, k])
         return total
 
     def log_probabilities(self, words: np.ndarray) -> np.ndarray:
-        return self._forward(self.log_weights[self._pieces(words)])[:, -1]
+        return self._forward(words)[:, -1]
 
     def expected_counts(self, words: np.ndarray) -> np.ndarray:
         """How often each piece occurs in the words, over all segmentations by their probability."""
-        pieces = self._pieces(words)
-        logs = self.log_weights[pieces]
-        n, length, width = logs.shape
-        before = self._forward(logs)
-        after = np.full((n, length + 1), -np.inf)
-        after[:, length] = 0
-        for start in range(length - 1, -1, -1):
-            k = np.arange(min(length - start, width))
-            after[:, start] = _log_sum(after[:, start + 1 + k] + logs[:, start + k, k])
-        cell = np.flatnonzero(pieces.ravel() >= 0)
-        spot, k = np.divmod(cell, width)
-        word = spot // length
-        start = spot + word - k
-        share = before.ravel()[start] + logs.ravel()[cell] + after.ravel()[spot + word + 1] - before[:, -1][word]
-        return np.bincount(pieces.ravel()[cell], weights=np.exp(share), minlength=len(self.leads))
+        before, after = self._forward(words), self._backward(words)
+        length, counts = words.shape[1], np.zeros(len(self.leads))
+        for lo in range(0, length, SLICE_BYTES):
+            pieces = self._ends(words, lo, min(length, lo + SLICE_BYTES))
+            word, end, k = np.nonzero(pieces >= 0)
+            piece, end = pieces[word, end, k], end + lo
+            share = before[word, end - k] + self.log_weights[piece] + after[word, end + 1] - before[word, -1]
+            counts += np.bincount(piece, weights=np.exp(share), minlength=len(counts))
+        return counts
 
 
 def _log_sum(values: np.ndarray) -> np.ndarray:
@@ -107,21 +123,19 @@ def _log_sum(values: np.ndarray) -> np.ndarray:
 
 
 def equal_lengths(words: pa.Array, cells: int = 1 << 18):
-    """(rows, matrix) for words of equal length, each led by a space; a long word comes as slices."""
+    """(rows, matrix) for words of equal length, each led by a space."""
     data, offsets = np.frombuffer(words.buffers()[2], np.uint8), np.frombuffer(words.buffers()[1], np.int32)
     starts = offsets[words.offset : words.offset + len(words) + 1].astype(np.int64)
     lengths = np.diff(starts)
     order = np.argsort(lengths, kind="stable")
     edges = np.flatnonzero(np.diff(lengths[order])) + 1
     for rows in np.split(order, edges):
-        length = int(lengths[rows[0]]) if len(rows) else 0
-        for at in range(0, length, SLICE_BYTES):
-            size = min(SLICE_BYTES, length - at)
-            step = max(1, cells // (size * min(size, 48)))
-            for i in range(0, len(rows), step):
-                own = rows[i : i + step]
-                matrix = data[starts[own][:, None] + at + np.arange(size)]
-                yield own, matrix if at else np.hstack([np.full((len(own), 1), 32, np.uint8), matrix])
+        size = int(lengths[rows[0]]) if len(rows) else 0
+        step = max(1, cells // max(1, size * min(size, 48)))
+        for i in range(0, len(rows) if size else 0, step):
+            own = rows[i : i + step]
+            matrix = data[starts[own][:, None] + np.arange(size)]
+            yield own, np.hstack([np.full((len(own), 1), 32, np.uint8), matrix])
 
 
 def _count_words(batches):

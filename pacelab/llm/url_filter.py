@@ -81,7 +81,8 @@ def url_verdicts(urls: DataFrame, rules: dict[str, str], labelled: DataFrame) ->
     ``verdict`` and ``block_score`` (the trees' probability of a block). Null and
     malformed URLs have empty parts and are judged by the trees like all others.
     With only one verdict among the labelled URLs, the trees' part is that
-    verdict; with none it is ``allow``.
+    verdict; with none it is ``allow``. Repeated rows are judged alike, and an
+    empty table gives an empty result.
     """
     judged = with_parts(urls.select(F.col("page_id").cast("long"), "url")).withColumn("rule", matching_rule(rules))
     by_rule = F.lit(None).cast("string")
@@ -89,19 +90,21 @@ def url_verdicts(urls: DataFrame, rules: dict[str, str], labelled: DataFrame) ->
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)
 
     labelled = with_parts(labelled.select("url", "verdict").where("url IS NOT NULL AND verdict IN ('allow', 'block')"))
-    counts = dict(labelled.groupBy("verdict").count().collect())
+    labelled = materialize(labelled.groupBy("url", "host", "path", "verdict").agg(F.count("*").alias("times")), "labelled-urls")
+    counts = {r.verdict: r.times for r in labelled.groupBy("verdict").agg(F.sum("times").alias("times")).collect()}
     total = sum(counts.values())
     if len(counts) < 2:
         usual = next(iter(counts), "allow")
         scored = judged.withColumn("block_score", F.lit(float(usual == "block")))
     else:
-        share = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) * F.lit(total) < F.lit(TRAINING_URLS * (1 << 20))
+        share = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) * F.lit(labelled.count()) < F.lit(TRAINING_URLS * (1 << 20))
         blocked = (F.col("verdict") == "block").cast("double")
         # Both verdicts weigh the same in training, however often they are labelled.
-        weight = F.when(F.col("label") == 1, total / 2 / counts["block"]).otherwise(total / 2 / counts["allow"])
-        sample = _featured(labelled.where(share).withColumn("label", blocked).withColumn("weight", weight))
-        sample, usual = materialize(sample, "labelled-urls"), 0.5
-        shares = sample.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+        weight = F.col("times") * F.when(F.col("label") == 1, total / 2 / counts["block"]).otherwise(total / 2 / counts["allow"])
+        weighted = labelled.withColumn("label", blocked).withColumn("weight", weight)
+        sample, usual = materialize(_featured(weighted.where(share)), "training-urls"), 0.5
+        # Shares per suffix cover all labelled URLs; only the trees are fitted on a sample.
+        shares = weighted.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
             ((F.sum(F.col("label") * F.col("weight")) + 10 * usual) / (F.sum("weight") + 10)).alias("suffix_blocked")
         )
         shares = materialize(shares, "suffix-shares")
