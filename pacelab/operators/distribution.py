@@ -174,7 +174,7 @@ def fit_powers(df: DataFrame, columns: Iterable[str]) -> dict[str, float]:
             step = grid[1] - grid[0]
             if i in (0, POWERS - 1) and high - low < 1e6:
                 ranges[c] = (high - 8 * (high - low), high) if i == 0 else (low, low + 8 * (high - low))
-            elif step < 1e-3 or i in (0, POWERS - 1):
+            elif step < 1e-4 or i in (0, POWERS - 1):
                 before, best, after = likely[max(i - 1, 0)], likely[i], likely[min(i + 1, POWERS - 1)]
                 bend = before - 2 * best + after
                 found[c] = float(grid[i] + (step * (before - after) / (2 * bend) if np.isfinite(bend) and bend < 0 else 0))
