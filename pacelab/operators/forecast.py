@@ -26,6 +26,11 @@ def fit_forecast(past: DataFrame) -> PipelineModel:
     return Pipeline(stages=steps).fit(past)
 
 
+def even_pace(runners: DataFrame) -> DataFrame:
+    """The forecast where there is nothing to learn from: the second half takes as long as the first."""
+    return runners.selectExpr(*RUNNER, "double(k_finish_time) AS actual", "2D * k_half_time AS predicted")
+
+
 def forecast(model: PipelineModel, runners: DataFrame) -> DataFrame:
     """Actual and predicted finish time in seconds per runner."""
     return model.transform(runners).selectExpr(*RUNNER, "double(k_finish_time) AS actual", "predicted")
