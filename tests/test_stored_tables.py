@@ -6,7 +6,7 @@ from test_operators import CLEAN_SCHEMA, clean_row
 
 from pacelab.course import CHECKPOINTS
 from pacelab.operators import changes, comparison, enrich, forecast, impute
-from pacelab.operators.regression_fill import regression_fill
+from pacelab.operators.regression_fill import WIDTH, regression_fill, ridge, solve
 
 PACES = [f"{k}_pace" for k in CHECKPOINTS]
 
@@ -43,6 +43,33 @@ def test_regression_fill_recovers_a_linear_pattern(spark):
             assert off < (5 if (i, j) in gaps else 1e-6)
 
 
+def test_penalty_makes_the_data_most_likely():
+    """Weights equal those of the best noise and prior on a fine grid, by the likelihood of the whole sample."""
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(60, WIDTH - 2))
+    for y in (x[:, 0] - x[:, 3] / 2 + draw.normal(size=60), x @ np.full(WIDTH - 2, 0.3) + 3 * draw.normal(size=60)):
+        rows = np.column_stack([y, x, np.ones(60)])
+        a, b = x - x.mean(0), y - y.mean()
+        best = (-np.inf, None)
+        for noise in np.geomspace(0.02, 5, 80):
+            for prior in np.geomspace(0.1, 1000, 80):
+                cov = np.eye(60) / noise + a @ a.T / prior
+                likelihood = -np.linalg.slogdet(cov)[1] - b @ np.linalg.solve(cov, b)
+                if likelihood > best[0]:
+                    best = (likelihood, np.linalg.solve(noise * a.T @ a + prior * np.eye(WIDTH - 2), noise * a.T @ b))
+        found = ridge(rows.T @ rows, 0)
+        assert np.allclose(found[1:-1], best[1], atol=0.02)
+        assert found[0] == 0 and rows.mean(0) @ found == pytest.approx(y.mean())
+
+
+def test_columns_with_the_fewest_gaps_are_filled_first():
+    draw = np.random.default_rng(6)
+    rows = np.column_stack([draw.normal(size=(30, WIDTH - 1)), np.ones(30)])
+    seen = [30, 12, 25, 0, 30, 1, 28, 30, 2, 29]
+    order = [c for c, _ in solve(np.array([rows[:n].T @ rows[:n] for n in seen]))]
+    assert order == [0, 4, 7, 9, 6, 2, 1, 8, 5]
+
+
 def test_regression_fill_of_unseen_pace_and_empty_table(spark):
     rows = impute.imputation_input(spark.createDataFrame(runners(5, {(i, 6) for i in range(5)}), CLEAN_SCHEMA))
     assert impute.filled_paces(rows, regression_fill).where(f"{PACES[6]} IS NOT NULL").count() == 0
