@@ -203,12 +203,13 @@ def knn_fill(scaled: DataFrame, k: int = 5, block_size: int = 2048) -> DataFrame
     base = scaled.join(F.broadcast(sizes), ["race", "year"], "inner")
     cols = ["race", "year", "idp", "gender", "age_cat", "n_feat", *PACES]
     recv = base.filter(any_null).selectExpr(
-        *cols, "pmod(xxhash64(idp), nb_r) AS rb", "explode(sequence(0, nb_d - 1)) AS db"
+        *cols, "int(pmod(xxhash64(idp), nb_r)) AS rb", "explode(sequence(0, nb_d - 1)) AS db"
     )
     # Fresh aliases: both sides derive from one plan, and cogroup needs
-    # distinct attribute ids on each side.
+    # distinct attribute ids on each side. The keys must have the same types on
+    # both sides, or equal keys are sent to different tasks.
     donors = base.selectExpr(
-        *[f"{c} AS {c}" for c in cols], "pmod(xxhash64(idp, 1), nb_d) AS db", "explode(sequence(0, nb_r - 1)) AS rb"
+        *[f"{c} AS {c}" for c in cols], "int(pmod(xxhash64(idp, 1), nb_d)) AS db", "explode(sequence(0, nb_r - 1)) AS rb"
     )
     keys = ["race", "year", "rb", "db"]
     cands = (

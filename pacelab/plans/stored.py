@@ -13,7 +13,7 @@ from pacelab.sources.tables import table_path
 from pacelab.store import TableStore
 
 #: Part of every table's origin; raise it when a stored table would come out differently from the same input.
-RULES = 2
+RULES = 3
 
 VARIANT = ("race", "year", "variant")
 

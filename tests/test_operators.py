@@ -176,11 +176,17 @@ def test_knn_fill_matches_brute_force(spark):
         f"{k}_pace double" for k in CHECKPOINTS
     )
     df = spark.createDataFrame(data, schema)
-    filled = {r["idp"]: r for r in impute.knn_fill(df, k=5, block_size=16).collect()}
     expect = _brute_knn(rows, 5)
     assert expect
-    for (idp, c), v in expect.items():
-        assert filled[idp][f"{CHECKPOINTS[c]}_pace"] == pytest.approx(v)
+    # Large tables keep all their shuffle partitions, while small ones are merged into one.
+    for merge in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+        try:
+            filled = {r["idp"]: r for r in impute.knn_fill(df, k=5, block_size=4).collect()}
+        finally:
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        for (idp, c), v in expect.items():
+            assert filled[idp][f"{CHECKPOINTS[c]}_pace"] == pytest.approx(v), merge
 
 
 def test_values_on_a_bin_edge_belong_to_the_bin_that_starts_there(spark):
