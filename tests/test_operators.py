@@ -121,6 +121,20 @@ def test_powers_maximise_the_likelihood(spark):
     assert [(r["column"], r["transformed"]) for r in features.fit_yeo_johnson(flat, ["a", "b"]).collect()] == [("a", False)]
 
 
+def test_repeated_values_are_fitted_once(spark):
+    values = np.round(np.exp(5 + 0.3 * np.random.default_rng(5).normal(size=40)))
+    df = spark.createDataFrame([(float(v), None if i % 2 else -1.5) for i, v in enumerate(values)] * 50, "a double, b double").repartition(4)
+    counts = distribution.value_counts(df, ["a", "b"])
+    different, times = np.unique(values, return_counts=True)
+    expected = {("a", v): 50 * n for v, n in zip(different.tolist(), times.tolist())} | {("b", -1.5): 1000}
+    assert counts.count() == len(expected) and {(r.c, r.value): r.n for r in counts.collect()} == expected
+    x, power = np.repeat(values, 50), distribution.fit_powers(counts, ["a"])["a"]
+    assert likelihood(x, power) >= max(likelihood(x, power + d) for d in (-0.01, 0.01))
+    skewness = {r["column"]: r["skewness"] for r in features.skewness_table(counts).collect()}
+    n, z = len(x), (x - x.mean()) / x.std()
+    assert skewness["a"] == pytest.approx((n * (n - 1)) ** 0.5 / (n - 2) * (z**3).mean()) and skewness["b"] is None
+
+
 def test_exact_percentiles_equal_numpy(spark):
     draw = np.random.default_rng(4)
     columns = {
